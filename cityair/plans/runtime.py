@@ -1,0 +1,44 @@
+"""Session-level helpers: shared scratch folders and size-checked broadcasts."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Dimension-like frames (one row per city) are broadcast only below this many rows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder named by spark.checkpoint.dir.
+
+    On a cluster this setting must name shared storage. Only a local-mode session
+    without the setting gets a fresh local folder, which is then registered.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+    root = tempfile.mkdtemp(prefix="cityair-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def new_scratch(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the scratch root for one run of one job."""
+    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a dimension-like frame after checking its row count; else leave it to the planner."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
