@@ -56,12 +56,12 @@ def attach_baseline(prepared: DataFrame, baselines: DataFrame) -> DataFrame:
     return joined.withColumn("aqi_deviation_percent", dev)
 
 
-def rolling_statistics(prepared: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq") -> DataFrame:
-    """Per-reading window statistics over the city's last readings in (ts, seq) order.
+def window_aggregates(prepared: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq") -> DataFrame:
+    """Raw per-reading window figures over the city's readings in (ts, seq) order.
 
-    Adds window_size, rolling_aqi_average, aqi_trend, trend_delta_percent, anomaly,
-    aqi_time_change_pct, and the helper columns prev_aqi (previous reading's AQI) and
-    co_moving_delta (AQI minus the one `co_moving_lag` readings back, with enough readings).
+    window_size, w_sum (sum of the window's AQIs), w_recent and w_previous (means of
+    the two trend halves), past_aqi (change_lag back), lagged_aqi (co_moving_lag back)
+    and prev_aqi (the previous reading's AQI). One window operator computes them all.
     """
     n = settings.rolling_window
     half = settings.trend_half
@@ -72,15 +72,20 @@ def rolling_statistics(prepared: DataFrame, settings: Settings = DEFAULT, seq: s
     full = w.rowsBetween(-(n - 1), 0)
     stats = (
         framed.withColumn("window_size", F.count(F.lit(1)).over(full).cast("int"))
-        .withColumn("_sum", F.sum("aqi").over(full))
-        .withColumn("_recent", F.avg("aqi").over(w.rowsBetween(-(half - 1), 0)))
-        .withColumn("_previous", F.avg("aqi").over(w.rowsBetween(-(n - 1), -half)))
-        .withColumn("_past", F.lag("aqi", settings.change_lag).over(w))
+        .withColumn("w_sum", F.sum("aqi").over(full))
+        .withColumn("w_recent", F.avg("aqi").over(w.rowsBetween(-(half - 1), 0)))
+        .withColumn("w_previous", F.avg("aqi").over(w.rowsBetween(-(n - 1), -half)))
+        .withColumn("past_aqi", F.lag("aqi", settings.change_lag).over(w))
         .withColumn("prev_aqi", F.lag("aqi", 1).over(w))
-        .withColumn("_lagged", F.lag("aqi", settings.co_moving_lag).over(w))
+        .withColumn("lagged_aqi", F.lag("aqi", settings.co_moving_lag).over(w))
     )
-    stats = drop_halo(stats)
-    mean = F.col("_sum") / F.col("window_size")
+    return drop_halo(stats)
+
+
+def derive_rolling(stats: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Rolling mean, trend, anomaly, percent changes and co-moving delta from window figures."""
+    n = settings.rolling_window
+    mean = F.col("w_sum") / F.col("window_size")
     rolling = F.when(F.col("window_size") >= settings.min_rolling_readings, half_even(mean, 1))
     stats = stats.withColumn("rolling_aqi_average", rolling)
     r = F.col("rolling_aqi_average")
@@ -88,11 +93,11 @@ def rolling_statistics(prepared: DataFrame, settings: Settings = DEFAULT, seq: s
     margin = F.lit(settings.trend_margin)
     trend = (
         F.when(F.col("window_size") < n, F.lit("STABLE"))
-        .when(F.col("_recent") > F.col("_previous") + margin, F.lit("RISING"))
-        .when(F.col("_recent") < F.col("_previous") - margin, F.lit("FALLING"))
+        .when(F.col("w_recent") > F.col("w_previous") + margin, F.lit("RISING"))
+        .when(F.col("w_recent") < F.col("w_previous") - margin, F.lit("FALLING"))
         .otherwise(F.lit("STABLE"))
     )
-    past = F.col("_past")
+    past = F.col("past_aqi")
     return (
         stats.withColumn("aqi_trend", trend)
         .withColumn("anomaly", F.when(usable, F.col("aqi") > F.lit(settings.anomaly_factor) * r).otherwise(F.lit(False)))
@@ -101,11 +106,21 @@ def rolling_statistics(prepared: DataFrame, settings: Settings = DEFAULT, seq: s
         .withColumn("aqi_time_change_pct",
                     F.when(past.isNotNull() & (past > 0), half_even((F.col("aqi") - past) / past * F.lit(100.0), 1)))
         .withColumn("co_moving_delta",
-                    F.when(F.col("window_size") >= settings.co_moving_lag + 1, F.col("aqi") - F.col("_lagged")))
-        .drop("_sum", "_recent", "_previous", "_past", "_lagged")
+                    F.when(F.col("window_size") >= settings.co_moving_lag + 1, F.col("aqi") - F.col("lagged_aqi")))
+        .drop("w_sum", "w_recent", "w_previous", "past_aqi", "lagged_aqi")
     )
 
 
+def rolling_statistics(prepared: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq") -> DataFrame:
+    """Per-reading window statistics over the city's last readings in (ts, seq) order.
+
+    Adds window_size, rolling_aqi_average, aqi_trend, trend_delta_percent, anomaly,
+    aqi_time_change_pct, and the helper columns prev_aqi (previous reading's AQI) and
+    co_moving_delta (AQI minus the one `co_moving_lag` readings back, with enough readings).
+    """
+    return derive_rolling(window_aggregates(prepared, settings, seq), settings)
+
+
 def score_readings(df: DataFrame) -> DataFrame:
     """Health score, risk, driver and texts; pure per-row expressions."""
     aqi, pm, temp, hum = F.col("aqi"), F.col("pm25_scored"), F.col("temperature"), F.col("humidity")
