@@ -179,14 +179,15 @@ def urgent_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-_NEWEST = [F.col("recorded_at").desc(), F.col("msg_seq").desc()]
+def _newest():
+    return [F.col("recorded_at").desc(), F.col("msg_seq").desc()]
 
 
 def recent_alerts(alerts: DataFrame, limit: int = 20, settings: Settings = DEFAULT) -> DataFrame:
     """The newest min(limit, held) alerts overall, newest first, numbered from 1."""
     k = max(0, min(limit, settings.recent_alerts_held))
-    top = alerts.orderBy(*_NEWEST).limit(k)
-    w = Window.orderBy(*_NEWEST)
+    top = alerts.orderBy(*_newest()).limit(k)
+    w = Window.orderBy(*_newest())
     return top.withColumn("position", F.row_number().over(w)).select(
         "position", "id", "msg_seq", "city", "recorded_at", "risk_level", "aqi", "alert_type", "alert_state")
 
@@ -194,7 +195,7 @@ def recent_alerts(alerts: DataFrame, limit: int = 20, settings: Settings = DEFAU
 def city_alerts(alerts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each city's newest alerts (up to the per-city limit), newest first."""
     keyed = alerts.withColumn("city", F.lower(F.col("city")))
-    top = top_k_per_key(keyed, "city", _NEWEST, settings.city_alerts_held, "recorded_at",
+    top = top_k_per_key(keyed, "city", _newest(), settings.city_alerts_held, "recorded_at",
                         settings.sequence_bucket_seconds)
     return top.select("city", F.col("position").cast("int"), "id", "msg_seq", "recorded_at", "risk_level", "aqi", "alert_type")
 
@@ -207,5 +208,5 @@ def alert_history(alerts: DataFrame, levels: list[str] | None = None, city: str
         df = df.filter(F.col("risk_level").isin(*chosen))
     if city is not None:
         df = df.filter(F.lower(F.col("city")) == city.strip().lower())
-    return positions(df, _NEWEST).select(
+    return positions(df, _newest()).select(
         "position", "id", "msg_seq", "city", "recorded_at", "risk_level", "alert_type", "alert_state")

@@ -31,18 +31,19 @@ def latest_per_city(enriched: DataFrame, columns: list[str] | None = None, seq:
     return latest.select("city_key", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-_RANK_ORDER = [F.col("city_health_score").asc(), F.col("city_key").asc()]
+def _rank_order():
+    return [F.col("city_health_score").asc(), F.col("city_key").asc()]
 
 
 def rank_cities(snapshot: DataFrame) -> DataFrame:
     """Cities by health score ascending (rank 1 is the most stressed), ties by key."""
     scored = snapshot.filter(F.col("city_health_score").isNotNull())
-    ranked = positions(scored, _RANK_ORDER, "rank")
+    ranked = positions(scored, _rank_order(), "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_risk_city(snapshot: DataFrame) -> DataFrame:
-    return (snapshot.filter(F.col("city_health_score").isNotNull()).orderBy(*_RANK_ORDER).limit(1)
+    return (snapshot.filter(F.col("city_health_score").isNotNull()).orderBy(*_rank_order()).limit(1)
             .select("city_key", "city_health_score", "aqi", "risk_level"))
 
 
