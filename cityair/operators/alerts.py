@@ -15,8 +15,8 @@ So a candidate surely emits when it is the city's first, when its fingerprint di
 from the previous candidate's, when it is a recovery, or when it is at least a cooldown
 after the previous candidate. Such a candidate starts a run; inside a run the
 fingerprint is constant and consecutive candidates are less than a cooldown apart, and
-emission is the greedy cooldown chain over the run's times, evaluated per run with a
-vectorised search. Runs are found with windows over (city, time bucket) partitions.
+emission is the greedy cooldown chain over the run's times, evaluated by a streaming
+scan over rows sorted by (run, time) with a vectorised search inside each run. Runs are found with windows over (city, time bucket) partitions.
 """
 
 from __future__ import annotations
@@ -78,18 +78,31 @@ def _flag_candidates(enriched: DataFrame, seq: str, settings: Settings) -> DataF
     )
 
 
-def _cooldown_chain(cooldown_us: int):
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "_s"], kind="stable")
-        t = pdf["_t"].to_numpy(dtype=np.int64)
-        chosen = []
-        i = 0
-        while i < len(t):
-            chosen.append(i)
-            i = int(np.searchsorted(t, t[i] + cooldown_us, side="left"))
-        return pd.DataFrame({"_s": pdf["_s"].to_numpy()[chosen]})
-
-    return emit
+def _cooldown_scan(cooldown_us: int):
+    """Greedy cooldown chain over rows sorted by (run, time, seq), streamed batch by batch.
+
+    Only the current run and its last emission time are carried between batches, so a
+    run of any length is processed with constant memory.
+    """
+    def scan(batches):
+        current, last = None, None
+        for pdf in batches:
+            run = pdf["_run_seq"].to_numpy()
+            t = pdf["_t"].to_numpy(dtype=np.int64)
+            starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]]) if len(run) else np.array([], dtype=int)
+            ends = np.r_[starts[1:], len(run)].astype(int)
+            chosen = []
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                seg = t[a:b]
+                i = int(np.searchsorted(seg, last + cooldown_us, side="left")) if run[a] == current else 0
+                while i < len(seg):
+                    chosen.append(a + i)
+                    last = int(seg[i])
+                    i = int(np.searchsorted(seg, last + cooldown_us, side="left"))
+                current = run[a]
+            yield pd.DataFrame({"_s": pdf["_s"].to_numpy()[chosen]})
+
+    return scan
 
 
 def _emitted(candidates: DataFrame, seq: str, settings: Settings) -> DataFrame:
@@ -113,10 +126,13 @@ def _emitted(candidates: DataFrame, seq: str, settings: Settings) -> DataFrame:
     earlier = Window.partitionBy("city_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.withColumn("_carried", F.last("_last_start", ignorenulls=True).over(earlier)).drop("_last_start")
     runs = flagged.join(carried, ["city_key", "_b"]).withColumn("_run", F.coalesce("_anchor", "_carried"))
-    chain = runs.select(
-        "city_key", F.col("_run").getField(seq).alias("_run_seq"),
-        F.unix_micros(F.col("ts")).alias("_t"), F.col(seq).alias("_s"),
-    ).groupBy("city_key", "_run_seq").applyInPandas(_cooldown_chain(cooldown_us), "_s long")
+    chain = (
+        runs.select(F.col("_run").getField(seq).alias("_run_seq"), F.unix_micros(F.col("ts")).alias("_t"),
+                    F.col(seq).alias("_s"))
+        .repartition("_run_seq")
+        .sortWithinPartitions("_run_seq", "_t", "_s")
+        .mapInPandas(_cooldown_scan(cooldown_us), "_s long")
+    )
     return chain.withColumnRenamed("_s", seq)
 
 

@@ -7,12 +7,11 @@ row per task. Everything else in this module reads the snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityair.functions import scoring as S
 from cityair.functions.rounding import half_even, half_up
-from cityair.operators.ordering import positions
 from cityair.settings import DEFAULT, Settings
 
 SNAPSHOT_COLUMNS = [
@@ -36,10 +35,12 @@ def _rank_order():
 
 
 def rank_cities(snapshot: DataFrame) -> DataFrame:
-    """Cities by health score ascending (rank 1 is the most stressed), ties by key."""
+    """Cities by health score ascending (rank 1 is the most stressed), ties by key.
+
+    The snapshot has one row per city, so one ordered window over it is city-sized work.
+    """
     scored = snapshot.filter(F.col("city_health_score").isNotNull())
-    ranked = positions(scored, _rank_order(), "rank")
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return scored.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int"))
 
 
 def top_risk_city(snapshot: DataFrame) -> DataFrame:

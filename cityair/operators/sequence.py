@@ -35,6 +35,9 @@ def with_halo(df: DataFrame, key: str, order: list[str], ts: str, lookback: int,
     rows = df.withColumn(BUCKET, bucket_of(F.col(ts), bucket_seconds)).withColumn(HALO, F.lit(False))
     if lookback <= 0:
         return rows
+    # One shuffle of the rows by (key, bucket); the tail ranking and the final window both
+    # reuse it, so the input is read and exchanged once.
+    rows = rows.repartition(key, BUCKET)
     keep = list(dict.fromkeys([*order, *carry]))
     newest_first = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).desc() for c in order])
     tails = (
@@ -42,14 +45,18 @@ def with_halo(df: DataFrame, key: str, order: list[str], ts: str, lookback: int,
         .withColumn("_rn", F.row_number().over(newest_first))
         .filter(F.col("_rn") <= lookback)
     )
-    by_key = Window.partitionBy(key).orderBy(*order).rowsBetween(-lookback, -1)
-    tails = tails.withColumn("_before", F.collect_list(F.struct(*keep)).over(by_key))
+    by_key = Window.partitionBy(key).orderBy(*order)
+    tails = (
+        tails.withColumn("_before", F.collect_list(F.struct(*keep)).over(by_key.rowsBetween(-lookback, -1)))
+        .withColumn("_first", F.coalesce(F.lag(BUCKET, 1).over(by_key) != F.col(BUCKET), F.lit(True)))
+    )
+    # The earliest tail row of each bucket carries the rows just before the bucket.
     halo = (
-        tails.groupBy(key, BUCKET)
-        .agg(F.min_by("_before", F.struct(*order)).alias("_before"))
+        tails.filter(F.col("_first"))
         .select(key, BUCKET, F.explode("_before").alias("_h"))
         .select(key, BUCKET, *[F.col(f"_h.{c}").alias(c) for c in keep])
         .withColumn(HALO, F.lit(True))
+        .repartition(key, BUCKET)
     )
     return rows.unionByName(halo, allowMissingColumns=True)
 

@@ -198,7 +198,7 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return TP.update_feed(d.enriched, d.alerts).drop("ts")
+    return TP.update_feed(d.enriched_saved.select(*E.ENRICHED_COLUMNS), d.alerts).drop("ts")
 
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,12 +250,12 @@ def regional_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_moving_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.co_moving_pairs(_data(spark, data_dir).enriched_full)
+    return N.co_moving_pairs(_data(spark, data_dir).snapshot_full)
 
 
 def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return N.network_report(d.snapshot, N.co_moving_pairs(d.enriched_full))
+    return N.network_report(d.snapshot_full, N.co_moving_pairs(d.snapshot_full))
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +268,8 @@ def network_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return N.record_counts(d.metrics_log, d.snapshot, d.alerts)
+    saved = d.enriched_saved
+    return N.record_counts(L.metrics_log_rows(saved), N.latest_per_city(saved), d.alerts)
 
 
 def city_insights(spark: SparkSession, data_dir: str) -> DataFrame:

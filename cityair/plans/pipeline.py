@@ -19,7 +19,7 @@ from cityair.operators import baselines as B
 from cityair.operators import enrich as E
 from cityair.operators import ingest as I
 from cityair.operators import network as N
-from cityair.plans.runtime import broadcast_if_small
+from cityair.plans.runtime import broadcast_if_small, scratch_root
 from cityair.settings import DEFAULT, Settings
 from cityair.sinks.logs import metrics_log_rows
 from cityair.sources import history as H
@@ -67,17 +67,29 @@ class CityData:
     def enriched(self) -> DataFrame:
         return self.enriched_full.select(*E.ENRICHED_COLUMNS)
 
+    @cached_property
+    def enriched_saved(self) -> DataFrame:
+        """Enriched readings written once to the shared checkpoint folder, for jobs that read them
+        several times (alert decisions join candidates back to all readings)."""
+        scratch_root(self.spark)
+        return self.enriched_full.checkpoint(eager=True)
+
     @cached_property
     def decided(self) -> DataFrame:
-        return A.decide_alerts(self.enriched_full, self.settings)
+        return A.decide_alerts(self.enriched_saved, self.settings)
 
     @cached_property
     def alerts(self) -> DataFrame:
         return A.alert_records(self.decided)
 
+    @cached_property
+    def snapshot_full(self) -> DataFrame:
+        """The snapshot with each city's latest co-moving delta as an extra column."""
+        return N.latest_per_city(self.enriched_full, [*N.SNAPSHOT_COLUMNS, "co_moving_delta"])
+
     @cached_property
     def snapshot(self) -> DataFrame:
-        return N.latest_per_city(self.enriched_full)
+        return self.snapshot_full.select(*N.SNAPSHOT_COLUMNS)
 
     @cached_property
     def snapshot_for_join(self) -> DataFrame:
