@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cityair.functions import scoring as S
 from cityair.functions.rounding import half_up
 from cityair.operators.ordering import positions, top_k_per_key
-from cityair.operators.sequence import drop_halo, keyed_window, with_halo
+from cityair.operators.sequence import BUCKET_US, drop_halo, keyed_window, with_halo
 from cityair.settings import DEFAULT, Settings
 
 ALERT_COLUMNS = [
@@ -109,7 +109,8 @@ def _emitted(candidates: DataFrame, seq: str, settings: Settings) -> DataFrame:
     """Candidate rows that are emitted, with their run anchors resolved across buckets."""
     cooldown_us = settings.alert_cooldown_seconds * 1_000_000
     order = ["ts", seq]
-    framed = with_halo(candidates, "city_key", order, "ts", 1, settings.sequence_bucket_seconds, ["_fp"])
+    width = F.col(BUCKET_US) if BUCKET_US in candidates.columns else settings.sequence_bucket_seconds
+    framed = with_halo(candidates, "city_key", order, "ts", 1, width, ["_fp"])
     w = keyed_window("city_key", order)
     t = F.unix_micros(F.col("ts"))
     prev_t = F.lag(t, 1).over(w)
@@ -140,7 +141,8 @@ def decide_alerts(enriched: DataFrame, settings: Settings = DEFAULT, seq: str =
     """Every reading with candidate (a rule matches ignoring the gate) and the emitted alert_type."""
     flagged = _flag_candidates(enriched, seq, settings)
     candidates = flagged.filter(F.col("candidate"))
-    emitted = _emitted(candidates.select("city_key", "ts", seq, "_fp", "_kind"), settings=settings, seq=seq)
+    keep = ["city_key", "ts", seq, "_fp", "_kind"] + ([BUCKET_US] if BUCKET_US in candidates.columns else [])
+    emitted = _emitted(candidates.select(*keep), settings=settings, seq=seq)
     emitted = emitted.withColumn("_emitted", F.lit(True))
     out = flagged.join(emitted, seq, "left")
     return out.withColumn("alert_type", F.when(F.col("_emitted"), F.col("_kind"))).drop("_emitted")

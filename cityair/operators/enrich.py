@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cityair.functions import scoring as S
 from cityair.functions.rounding import half_even
-from cityair.operators.sequence import drop_halo, keyed_window, with_halo
+from cityair.operators.sequence import BUCKET_US, drop_halo, keyed_window, size_buckets, with_halo
 from cityair.settings import DEFAULT, Settings
 
 ENRICHED_COLUMNS = [
@@ -67,7 +67,8 @@ def window_aggregates(prepared: DataFrame, settings: Settings = DEFAULT, seq: st
     half = settings.trend_half
     lookback = max(n - 1, settings.change_lag, settings.co_moving_lag)
     order = ["ts", seq]
-    framed = with_halo(prepared, "city_key", order, "ts", lookback, settings.sequence_bucket_seconds, ["aqi"])
+    sized = size_buckets(prepared, "city_key", "ts", settings.rows_per_bucket, settings.sequence_bucket_seconds)
+    framed = with_halo(sized, "city_key", order, "ts", lookback, F.col(BUCKET_US), ["aqi"])
     w = keyed_window("city_key", order)
     full = w.rowsBetween(-(n - 1), 0)
     stats = (

@@ -12,25 +12,57 @@ the full data.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 HALO = "_halo"
+# Per-key bucket length in microseconds, when buckets are sized per key.
+BUCKET_US = "bucket_us"
+DAY_US = 86_400_000_000
+# Keys (cities) are few; their sizing table is broadcast only below this many rows.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bucket_of(ts: Column, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+def bucket_of(ts: Column, bucket_seconds) -> Column:
+    """Bucket index of a timestamp; `bucket_seconds` is an int or a column of microseconds (BUCKET_US)."""
+    width = bucket_seconds if isinstance(bucket_seconds, Column) else F.lit(bucket_seconds * 1_000_000)
+    return F.floor(F.unix_micros(ts) / width).cast("bigint")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a key-sized frame after checking its row count; else leave the join to the planner."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
+
+
+def size_buckets(df: DataFrame, key: str, ts: str, rows_per_bucket: int, max_seconds: int) -> DataFrame:
+    """Attach BUCKET_US to every row: each key's bucket length, chosen so that its busiest day
+    splits into buckets of about `rows_per_bucket` rows (at most `max_seconds`, at least a second).
+
+    The sizing table has one row per key, from a partial-plus-final aggregate.
+    """
+    per_day = df.groupBy(key, F.floor(F.unix_micros(F.col(ts)) / F.lit(DAY_US)).alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    peak = per_day.groupBy(key).agg(F.max("_n").alias("_peak"))
+    width = F.least(F.lit(max_seconds * 1_000_000),
+                    F.greatest(F.lit(1_000_000), F.floor(F.lit(DAY_US * rows_per_bucket) / F.col("_peak"))))
+    sizes = peak.select(key, width.cast("bigint").alias(BUCKET_US))
+    return df.join(broadcast_if_small(sizes), key, "left")
 
 
 def with_halo(df: DataFrame, key: str, order: list[str], ts: str, lookback: int,
-              bucket_seconds: int, carry: list[str]) -> DataFrame:
+              bucket_seconds, carry: list[str]) -> DataFrame:
     """Rows of `df` tagged with a bucket, plus halo copies of `carry` columns.
 
     After this, a window partitioned by (key, BUCKET) and ordered by `order` sees, for
     every real row, the same `lookback` preceding rows as a window partitioned by key
     alone. Filter out rows with HALO true after computing window columns. The first
-    column of `order` must be `ts` (the bucket is monotone in it).
+    column of `order` must be `ts` (the bucket is monotone in it). `bucket_seconds` is a
+    fixed length, or the BUCKET_US column (microseconds, constant per key).
     """
     rows = df.withColumn(BUCKET, bucket_of(F.col(ts), bucket_seconds)).withColumn(HALO, F.lit(False))
     if lookback <= 0:

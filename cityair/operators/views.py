@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityair.functions import scoring as S
+from cityair.functions.rounding import half_up
 from cityair.functions.timeparse import utc_date
 from cityair.operators.ordering import positions, top_k_per_key
 from cityair.operators.sequence import drop_halo, keyed_window, with_halo
@@ -95,3 +96,33 @@ def search_cities(terms: DataFrame, city_keys: DataFrame) -> DataFrame:
     blank = F.col("term").isNull() | (F.regexp_replace(F.col("term"), r"\s+", "") == "")
     probes = terms.select("term_id", F.when(blank, F.lit("")).otherwise(F.lower(F.col("term"))).alias("_sub"))
     return probes.join(index, "_sub").select("term_id", "city_key")
+
+
+def city_daily_rollup(metrics_log: DataFrame) -> DataFrame:
+    """Per city and UTC day: readings, AQI mean/min/max, mean score, readings per risk level, anomalies.
+
+    One partial-plus-final aggregate on (city, recorded_date); a date filter on the log
+    prunes partitions before any work.
+    """
+    risk = F.col("risk_level")
+    return metrics_log.groupBy("city", "recorded_date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        half_up(F.avg("aqi"), 1).alias("avg_aqi"),
+        F.min("aqi").alias("min_aqi"),
+        F.max("aqi").alias("max_aqi"),
+        half_up(F.avg("city_health_score"), 1).alias("avg_health_score"),
+        F.count_if(risk == "NORMAL").alias("normal_readings"),
+        F.count_if(risk == "ELEVATED").alias("elevated_readings"),
+        F.count_if(risk == "HIGH_RISK").alias("high_risk_readings"),
+        F.count_if(risk == "SEVERE").alias("severe_readings"),
+        F.count_if(F.col("anomaly")).alias("anomalies"),
+    )
+
+
+def alert_summary(alerts: DataFrame) -> DataFrame:
+    """Per city and alert type: number of alerts and the first and last alert time."""
+    return alerts.groupBy("city", "alert_type").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.min("recorded_at").alias("first_alert_at"),
+        F.max("recorded_at").alias("last_alert_at"),
+    )

@@ -153,7 +153,13 @@ def condition_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TP.route_enriched(_data(spark, data_dir).enriched)
+    """Enriched rows routed to the intelligence and alert topics, written as topic files (the batch
+    written twice to show a rerun adds no copies) and read back."""
+    path = new_scratch(spark, "topics")
+    rows = TP.route_enriched(_data(spark, data_dir).enriched)
+    TP.write_topic_rows(rows, path, 0)
+    TP.write_topic_rows(rows, path, 0)
+    return spark.read.parquet(path).select("msg_seq", "topic", "key", "value")
 
 
 def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +183,12 @@ def alert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _data(spark, data_dir).alerts
+    """Alerts appended to a date-partitioned alert log (the batch written twice), read back."""
+    path = new_scratch(spark, "alert-log")
+    rows = L.alert_log_rows(_data(spark, data_dir).alerts)
+    L.append_batch(rows, path, 0)
+    L.append_batch(rows, path, 0)
+    return L.read_log(spark, path).select(*A.ALERT_COLUMNS)
 
 
 def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +323,16 @@ def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.city_history(log, _busiest_city(log))
 
 
+def city_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily per-city figures from the stored metrics log."""
+    return V.city_daily_rollup(_data(spark, data_dir).metrics_log)
+
+
+def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert counts and first/last times per city and alert type."""
+    return V.alert_summary(_data(spark, data_dir).alerts)
+
+
 def search_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return V.search_cities(d.table("search_terms"), d.snapshot.select("city_key"))
@@ -390,13 +411,27 @@ def ingest_provider_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TP.route_raw(_data(spark, data_dir).ingested)
+    """Ingested readings routed to the raw, weather, pollution and validation topics as topic files."""
+    path = new_scratch(spark, "raw-topics")
+    rows = TP.route_raw(_data(spark, data_dir).ingested)
+    TP.write_topic_rows(rows, path, 0)
+    return spark.read.parquet(path).select("poll_id", "topic", "key", "value", "city_header")
 
 
 def alerts_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed responses -> ingested readings -> enrichment with baselines -> stored alerts."""
+    """Landed responses -> ingested readings -> enrichment with baselines -> stored alerts.
+
+    Each stage is written as a table (overwritten on rerun) and the next stage reads it, so
+    any stage can be rerun alone without duplicates.
+    """
     d = _data(spark, data_dir)
-    readings = d.ingested_as_readings().withColumnRenamed("poll_id", "msg_seq")
-    enriched = E.enrich_full(readings, d.baselines_for_join, d.settings)
-    alerts = A.raise_alerts(enriched, d.settings)
-    return alerts.withColumnRenamed("msg_seq", "poll_id").drop("message")
+    root = new_scratch(spark, "polls")
+    d.ingested_as_readings().withColumnRenamed("poll_id", "msg_seq").write.mode("overwrite").parquet(f"{root}/raw")
+    readings = spark.read.parquet(f"{root}/raw")
+    E.enrich_full(readings, d.baselines_for_join, d.settings).write.mode("overwrite").parquet(f"{root}/enriched")
+    enriched = spark.read.parquet(f"{root}/enriched")
+    L.append_batch(L.alert_log_rows(A.raise_alerts(enriched, d.settings)), f"{root}/alerts", 0)
+    alerts = L.read_log(spark, f"{root}/alerts")
+    return alerts.withColumnRenamed("msg_seq", "poll_id").select(
+        "id", "poll_id", "city", "recorded_at", "risk_level", "aqi", "city_health_score", "primary_driver",
+        "alert_type", "alert_state")

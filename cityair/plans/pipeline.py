@@ -19,7 +19,8 @@ from cityair.operators import baselines as B
 from cityair.operators import enrich as E
 from cityair.operators import ingest as I
 from cityair.operators import network as N
-from cityair.plans.runtime import broadcast_if_small, scratch_root
+from cityair.operators.sequence import broadcast_if_small
+from cityair.plans.runtime import scratch_root
 from cityair.settings import DEFAULT, Settings
 from cityair.sinks.logs import metrics_log_rows
 from cityair.sources import history as H

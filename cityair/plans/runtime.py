@@ -1,16 +1,11 @@
-"""Session-level helpers: shared scratch folders and size-checked broadcasts."""
+"""Session-level helpers: shared scratch folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension-like frames (one row per city) are broadcast only below this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -34,11 +29,3 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension-like frame after checking its row count; else leave it to the planner."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept

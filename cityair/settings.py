@@ -42,10 +42,12 @@ class Settings:
     city_alerts_held: int = 20
     # Readings kept per city in the recent series and chart points.
     series_length: int = 50
-    # Ordered per-city windows are split into time buckets of this many seconds so that a
-    # very busy city is spread over many tasks; each bucket borrows the few readings it
-    # needs from before its start.
+    # Ordered per-city windows are split into time buckets so that a very busy city is
+    # spread over many tasks; each bucket borrows the few readings it needs from before
+    # its start. A city's bucket length is chosen so that its busiest day splits into
+    # buckets of about `rows_per_bucket` readings, and is at most this many seconds.
     sequence_bucket_seconds: int = 86400
+    rows_per_bucket: int = 200_000
     # Regional event thresholds.
     min_anomalous_for_event: int = 2
     min_high_risk_for_event: int = 3

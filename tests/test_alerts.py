@@ -97,3 +97,28 @@ def test_records_views(spark):
     assert [r["position"] for r in hist] == list(range(1, 35))
     assert [r["msg_seq"] for r in hist][:2] == [39, 38]
     assert alert_history(alerts, [], city=" C ").count() == 4
+
+
+def test_decisions_on_real_readings_match_model(spark, sf01):
+    """Whole sf0.01 readings, with per-city buckets small enough to cut busy cities into many pieces."""
+    from cityair.operators.enrich import enrich_full
+    from cityair.plans.pipeline import CityData
+
+    settings = Settings(rows_per_bucket=25)
+    data = CityData(spark, sf01, settings)
+    enriched = enrich_full(data.decoded, data.baselines, settings)
+    got = decide_alerts(enriched, settings).select(
+        "msg_seq", "city_key", "ts", "aqi", "risk_level", "aqi_deviation_percent", "aqi_trend", "anomaly",
+        "alert_type").collect()
+    by_city = defaultdict(list)
+    for r in got:
+        by_city[r["city_key"]].append(r)
+    emitted = 0
+    for rows in by_city.values():
+        rows.sort(key=lambda r: (r["ts"], r["msg_seq"]))
+        model_rows = [{"t": r["ts"].timestamp(), "aqi": r["aqi"], "risk": r["risk_level"], "dev": r["aqi_deviation_percent"],
+                       "trend": r["aqi_trend"], "anomaly": r["anomaly"]} for r in rows]
+        for r, want in zip(rows, alert_model(model_rows)):
+            assert r["alert_type"] == want, r
+            emitted += want is not None
+    assert emitted > 100

@@ -38,10 +38,11 @@ def test_null_aqi_counts_as_zero(spark):
     assert rows[0]["aqi"] == 0 and rows[-1]["rolling_aqi_average"] == 66.7
 
 
-@pytest.mark.parametrize("bucket_seconds", [86400, 600, 60])
-def test_windows_match_sequential_model(spark, sf01, bucket_seconds):
-    """Whole sf0.01 readings; small buckets force windows to reach across many bucket edges."""
-    settings = Settings(sequence_bucket_seconds=bucket_seconds)
+@pytest.mark.parametrize("bucket_seconds,rows_per_bucket", [(86400, 200_000), (600, 200_000), (60, 200_000), (86400, 25)])
+def test_windows_match_sequential_model(spark, sf01, bucket_seconds, rows_per_bucket):
+    """Whole sf0.01 readings; small buckets (fixed, or sized per city from its busiest day)
+    force windows to reach across many bucket edges."""
+    settings = Settings(sequence_bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
     data = CityData(spark, sf01, settings)
     got = enrich_full(data.decoded, data.baselines, settings).select(
         "msg_seq", "city_key", "ts", "aqi", "window_size", "rolling_aqi_average", "aqi_trend", "anomaly",
