@@ -20,7 +20,7 @@ from cityair.operators import ingest as I
 from cityair.operators import network as N
 from cityair.operators import views as V
 from cityair.plans.pipeline import CityData
-from cityair.plans.runtime import new_scratch
+from cityair.sinks.scratch import new_scratch
 from cityair.sinks import logs as L
 from cityair.sinks import topics as TP
 from cityair.sources import providers as P

@@ -20,7 +20,7 @@ from cityair.operators import enrich as E
 from cityair.operators import ingest as I
 from cityair.operators import network as N
 from cityair.operators.sequence import broadcast_if_small
-from cityair.plans.runtime import scratch_root
+from cityair.sinks.scratch import save_table
 from cityair.settings import DEFAULT, Settings
 from cityair.sinks.logs import metrics_log_rows
 from cityair.sources import history as H
@@ -70,10 +70,9 @@ class CityData:
 
     @cached_property
     def enriched_saved(self) -> DataFrame:
-        """Enriched readings written once to the shared checkpoint folder, for jobs that read them
+        """Enriched readings written once to the shared scratch folder, for jobs that read them
         several times (alert decisions join candidates back to all readings)."""
-        scratch_root(self.spark)
-        return self.enriched_full.checkpoint(eager=True)
+        return save_table(self.enriched_full, "enriched")
 
     @cached_property
     def decided(self) -> DataFrame:
@@ -85,8 +84,11 @@ class CityData:
 
     @cached_property
     def snapshot_full(self) -> DataFrame:
-        """The snapshot with each city's latest co-moving delta as an extra column."""
-        return N.latest_per_city(self.enriched_full, [*N.SNAPSHOT_COLUMNS, "co_moving_delta"])
+        """The snapshot with each city's latest co-moving delta as an extra column.
+
+        It has one row per city and feeds several views, so it is saved once.
+        """
+        return save_table(N.latest_per_city(self.enriched_full, [*N.SNAPSHOT_COLUMNS, "co_moving_delta"]), "snapshot")
 
     @cached_property
     def snapshot(self) -> DataFrame:

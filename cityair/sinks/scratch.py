@@ -1,11 +1,11 @@
-"""Session-level helpers: shared scratch folders."""
+"""Shared scratch folders for checkpoints, stream state and intermediate tables."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -29,3 +29,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet to a new folder under the shared scratch root and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of recomputing the
+    plan) and lets later passes read only the columns they need.
+    """
+    path = new_scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
