@@ -219,7 +219,9 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics, alerts = f"{root}/metrics", f"{root}/alerts"
     L.append_batch(d.metrics_log, metrics, 0)
     L.append_batch(L.alert_log_rows(d.alerts), alerts, 0)
-    return L.apply_retention(spark, {"metrics": metrics, "alerts": alerts}, utc_timestamp(DEFAULT_AS_OF), root)
+    report, _ = L.apply_retention(spark, {"metrics": metrics, "alerts": alerts}, utc_timestamp(DEFAULT_AS_OF),
+                                  f"{root}/retained")
+    return report
 
 
 # Snapshot and network views.

@@ -1,7 +1,8 @@
 """Stored logs: enriched metrics and alerts, partitioned by UTC date, with retention.
 
 Writes are idempotent per batch: each batch writes its own (date, batch) partitions with
-dynamic partition overwrite, so replaying a batch replaces what it wrote before.
+dynamic partition overwrite, so replaying a batch replaces only what it wrote before.
+Retention writes the retained rows as a new version of a log rather than deleting files.
 """
 
 from __future__ import annotations
@@ -49,22 +50,22 @@ def retention_counts(log: DataFrame, cutoff: Column) -> DataFrame:
     return log.agg(F.count_if(expired).alias("removed"), F.count_if(~expired).alias("kept"))
 
 
-def apply_retention(spark: SparkSession, logs: dict[str, str], as_of: Column, staging_root: str,
-                    settings: Settings = DEFAULT) -> DataFrame:
-    """Drop rows with recorded_at < as_of - retention from each named log; report removed and kept.
+def apply_retention(spark: SparkSession, logs: dict[str, str], as_of: Column, output_root: str,
+                    settings: Settings = DEFAULT) -> tuple[DataFrame, dict[str, str]]:
+    """Retain rows with recorded_at >= as_of - retention of each named log; report removed and kept.
 
-    Kept rows are staged in a new folder under `staging_root`, then the log is replaced
-    from the staged copy (a log never reads and overwrites itself). Rows at the cutoff stay.
+    The retained rows of each log are written as a new version of it under `output_root`
+    (same date/batch partitioning); the given logs are only read, and readers move to the
+    returned locations. Rows exactly at the cutoff stay, and applying retention again with
+    the same as_of to a new version removes nothing.
     """
     cutoff = as_of - F.make_dt_interval(days=F.lit(settings.retention_days))
-    reports = []
+    reports, versions = [], {}
     for name, path in logs.items():
         log = spark.read.parquet(path)
         counts = retention_counts(log, cutoff).collect()[0]
         reports.append((name, int(counts["removed"]), int(counts["kept"])))
-        if counts["removed"]:
-            staged = f"{staging_root.rstrip('/')}/retained-{name}-{uuid.uuid4().hex}"
-            log.filter(F.col("recorded_at") >= cutoff).write.parquet(staged)
-            (spark.read.parquet(staged).write.mode("overwrite")
-             .partitionBy("recorded_date", "batch_id").parquet(path))
-    return spark.createDataFrame(reports, "log string, removed bigint, kept bigint")
+        version = f"{output_root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        log.filter(F.col("recorded_at") >= cutoff).write.partitionBy("recorded_date", "batch_id").parquet(version)
+        versions[name] = version
+    return spark.createDataFrame(reports, "log string, removed bigint, kept bigint"), versions
