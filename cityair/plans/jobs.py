@@ -314,9 +314,9 @@ def _busiest_city(log: DataFrame):
 
 
 def history_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest city's stored readings of the 24 hours before the default time."""
+    """The busiest city's stored readings of the seven days before the default time."""
     log = _data(spark, data_dir).metrics_log
-    return V.history_range(log, _busiest_city(log), "24h", utc_timestamp(DEFAULT_AS_OF))
+    return V.history_range(log, _busiest_city(log), "7d", utc_timestamp(DEFAULT_AS_OF))
 
 
 def city_history(spark: SparkSession, data_dir: str) -> DataFrame:

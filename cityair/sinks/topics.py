@@ -34,8 +34,16 @@ def camel(name: str) -> str:
     return head + "".join(p[:1].upper() + p[1:] for p in rest)
 
 
+def _named(pairs: list[tuple[str, F.Column]]) -> F.Column:
+    """A struct with explicit field names (names do not depend on column aliases)."""
+    args = []
+    for name, value in pairs:
+        args += [F.lit(name), value]
+    return F.named_struct(*args)
+
+
 def to_wire_json(columns: list[str]) -> F.Column:
-    return F.to_json(F.struct(*[F.col(c).alias(camel(c)) for c in columns]), JSON_OPTIONS)
+    return F.to_json(_named([(camel(c), F.col(c)) for c in columns]), JSON_OPTIONS)
 
 
 def _enriched_types() -> dict[str, T.DataType]:
@@ -55,8 +63,8 @@ ENRICHED_WIRE_SCHEMA = T.StructType([T.StructField(camel(c), _enriched_types()[c
 
 def route_raw(ingested: DataFrame) -> DataFrame:
     """Each ingested reading to the raw, weather and pollution topics, and to validation when checked."""
-    fields = [F.col(c).alias(w) for w, _, c in READING_FIELDS if c != "timestamp"]
-    value = F.to_json(F.struct(*fields[:1], iso_text(F.col("ts")).alias("timestamp"), *fields[1:]), JSON_OPTIONS)
+    fields = [(w, iso_text(F.col("ts")) if c == "timestamp" else F.col(c)) for w, _, c in READING_FIELDS]
+    value = F.to_json(_named(fields), JSON_OPTIONS)
     checked = F.col("validation_status").isNotNull() & (F.col("validation_status") != "UNAVAILABLE")
     topics = F.array(F.lit(RAW_TOPIC), F.lit(WEATHER_TOPIC), F.lit(POLLUTION_TOPIC),
                      F.when(checked, F.lit(VALIDATION_TOPIC)))

@@ -61,10 +61,3 @@ def decode_readings(raw: DataFrame) -> DataFrame:
         parse_instant(F.col("timestamp"), F.col("arrived_at")).alias("ts"),
         *READING_COLUMNS[2:],
     )
-
-
-def reading_to_json(df: DataFrame, columns: list[str] | None = None) -> F.Column:
-    """The reading fields of a row as a JSON object with wire names (nulls written out)."""
-    names = columns or READING_COLUMNS
-    wire = {c: w for w, _, c in READING_FIELDS}
-    return F.to_json(F.struct(*[F.col(c).alias(wire.get(c, c)) for c in names]), {"ignoreNullFields": "false"})

@@ -50,3 +50,21 @@ def test_retention_keeps_the_cutoff_and_is_repeatable(spark, tmp_path):
     again, _ = L.apply_retention(spark, {"metrics": versions["metrics"]}, utc_timestamp(as_of), str(tmp_path / "v2"))
     assert [tuple(r) for r in again.collect()] == [("metrics", 0, 2)]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_raw_topic_round_trip(spark, sf001):
+    from cityair.plans.pipeline import CityData
+
+    data = CityData(spark, sf001)
+    ingested = data.ingested
+    routed = TP.route_raw(ingested).filter(F.col("topic") == TP.RAW_TOPIC)
+    assert routed.count() == ingested.count()
+    as_messages = routed.select(F.col("poll_id").alias("msg_seq"), F.col("value").alias("msg_value"),
+                                F.lit(None).cast("timestamp").alias("arrived_at"))
+    back = decode_readings(as_messages)
+    cols = ["city", "ts", "latitude", "longitude", "temperature", "humidity", "pressure", "wind_speed",
+            "cloud_percentage", "weather_description", "aqi", "pm25", "pm10", "no2", "o3", "so2", "co", "source",
+            "api_version", "open_aq_pm25", "open_aq_pm10", "validation_status", "data_confidence_score"]
+    got = back.select(F.col("msg_seq").alias("poll_id"), *cols)
+    want = ingested.select("poll_id", *cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
