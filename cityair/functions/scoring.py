@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityair.settings import DEFAULT, Settings
 
 # Risk levels from AQI alone, checked from the top: (lower bound, exclusive), level.
 RISK_LEVELS = [(200, "SEVERE"), (150, "HIGH_RISK"), (100, "ELEVATED")]

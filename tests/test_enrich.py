@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from cityair.operators.enrich import enrich_full, rolling_statistics, prepare_readings
 from cityair.plans.pipeline import CityData

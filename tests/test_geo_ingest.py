@@ -1,9 +1,7 @@
 """Nearest city, secondary as-of join and search against brute-force versions."""
 
 import math
-import os
 
-import pandas as pd
 
 from cityair.operators.geo import nearest_city
 from cityair.operators.ingest import attach_secondary, cross_validate_columns, signal_confidence_expr, unify_readings

@@ -1,6 +1,5 @@
 """History cleaning, city keys and baselines."""
 
-from pyspark.sql import functions as F
 
 from cityair.operators.baselines import baseline_lookup, city_baselines, compare_to_baseline, normalize_cities
 from cityair.sources.history import clean_history, read_history_csv, resolve_history_cells
