@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cityair.functions import scoring as S
 from cityair.functions.rounding import half_even
-from cityair.operators.sequence import BUCKET_US, drop_halo, keyed_window, size_buckets, with_halo
+from cityair.operators.sequence import BUCKET_US, bucket_sizes, drop_halo, keyed_window, size_buckets, with_halo
 from cityair.settings import DEFAULT, Settings
 
 ENRICHED_COLUMNS = [
@@ -56,18 +56,23 @@ def attach_baseline(prepared: DataFrame, baselines: DataFrame) -> DataFrame:
     return joined.withColumn("aqi_deviation_percent", dev)
 
 
-def window_aggregates(prepared: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq") -> DataFrame:
+def window_aggregates(prepared: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq",
+                      sizes: DataFrame | None = None) -> DataFrame:
     """Raw per-reading window figures over the city's readings in (ts, seq) order.
 
     window_size, w_sum (sum of the window's AQIs), w_recent and w_previous (means of
     the two trend halves), past_aqi (change_lag back), lagged_aqi (co_moving_lag back)
     and prev_aqi (the previous reading's AQI). One window operator computes them all.
+    `sizes` (city_key, bucket_us) sets each city's bucket length; by default it is
+    estimated from the readings themselves.
     """
     n = settings.rolling_window
     half = settings.trend_half
     lookback = max(n - 1, settings.change_lag, settings.co_moving_lag)
     order = ["ts", seq]
-    sized = size_buckets(prepared, "city_key", "ts", settings.rows_per_bucket, settings.sequence_bucket_seconds)
+    if sizes is None:
+        sizes = bucket_sizes(prepared, "city_key", "ts", settings.rows_per_bucket, settings.sequence_bucket_seconds)
+    sized = size_buckets(prepared, "city_key", sizes, settings.sequence_bucket_seconds)
     framed = with_halo(sized, "city_key", order, "ts", lookback, F.col(BUCKET_US), ["aqi"])
     w = keyed_window("city_key", order)
     full = w.rowsBetween(-(n - 1), 0)
@@ -112,14 +117,15 @@ def derive_rolling(stats: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def rolling_statistics(prepared: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq") -> DataFrame:
+def rolling_statistics(prepared: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq",
+                       sizes: DataFrame | None = None) -> DataFrame:
     """Per-reading window statistics over the city's last readings in (ts, seq) order.
 
     Adds window_size, rolling_aqi_average, aqi_trend, trend_delta_percent, anomaly,
     aqi_time_change_pct, and the helper columns prev_aqi (previous reading's AQI) and
     co_moving_delta (AQI minus the one `co_moving_lag` readings back, with enough readings).
     """
-    return derive_rolling(window_aggregates(prepared, settings, seq), settings)
+    return derive_rolling(window_aggregates(prepared, settings, seq, sizes), settings)
 
 
 def score_readings(df: DataFrame) -> DataFrame:
@@ -146,10 +152,10 @@ def score_readings(df: DataFrame) -> DataFrame:
 
 
 def enrich_full(decoded: DataFrame, baselines: DataFrame, settings: Settings = DEFAULT,
-                seq: str = "msg_seq") -> DataFrame:
+                seq: str = "msg_seq", sizes: DataFrame | None = None) -> DataFrame:
     """Enriched readings with every helper column (penalties, window size, lag helpers)."""
     prepared = prepare_readings(decoded, seq)
-    with_stats = rolling_statistics(prepared, settings, seq)
+    with_stats = rolling_statistics(prepared, settings, seq, sizes)
     return score_readings(attach_baseline(with_stats, baselines))
 
 

@@ -39,19 +39,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return kept
 
 
-def size_buckets(df: DataFrame, key: str, ts: str, rows_per_bucket: int, max_seconds: int) -> DataFrame:
-    """Attach BUCKET_US to every row: each key's bucket length, chosen so that its busiest day
-    splits into buckets of about `rows_per_bucket` rows (at most `max_seconds`, at least a second).
+def bucket_sizes(source: DataFrame, key: str, ts: str, rows_per_bucket: int, max_seconds: int) -> DataFrame:
+    """One row per key with BUCKET_US: a bucket length that splits the key's busiest day into
+    buckets of about `rows_per_bucket` rows (at most `max_seconds`, at least a second).
 
-    The sizing table has one row per key, from a partial-plus-final aggregate.
+    `source` only estimates each key's density: any frame with the key and a time column
+    will do (for example the raw message keys and arrival times, which need no decoding).
+    A partial-plus-final aggregate; the result is key-sized.
     """
-    per_day = df.groupBy(key, F.floor(F.unix_micros(F.col(ts)) / F.lit(DAY_US)).alias("_day")).agg(
+    per_day = source.groupBy(key, F.floor(F.unix_micros(F.col(ts)) / F.lit(DAY_US)).alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"))
     peak = per_day.groupBy(key).agg(F.max("_n").alias("_peak"))
     width = F.least(F.lit(max_seconds * 1_000_000),
                     F.greatest(F.lit(1_000_000), F.floor(F.lit(DAY_US * rows_per_bucket) / F.col("_peak"))))
-    sizes = peak.select(key, width.cast("bigint").alias(BUCKET_US))
-    return df.join(broadcast_if_small(sizes), key, "left")
+    return peak.select(key, width.cast("bigint").alias(BUCKET_US))
+
+
+def size_buckets(df: DataFrame, key: str, sizes: DataFrame, max_seconds: int) -> DataFrame:
+    """Attach BUCKET_US to every row from a key-sized table (broadcast after a size check).
+
+    Keys missing from the table get `max_seconds`, so the length is always a function of
+    the key alone, which is all the windows need to be exact.
+    """
+    joined = df.join(broadcast_if_small(sizes.select(key, BUCKET_US)), key, "left")
+    return joined.withColumn(BUCKET_US, F.coalesce(F.col(BUCKET_US), F.lit(max_seconds * 1_000_000)))
 
 
 def with_halo(df: DataFrame, key: str, order: list[str], ts: str, lookback: int,

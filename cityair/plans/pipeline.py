@@ -19,7 +19,7 @@ from cityair.operators import baselines as B
 from cityair.operators import enrich as E
 from cityair.operators import ingest as I
 from cityair.operators import network as N
-from cityair.operators.sequence import broadcast_if_small
+from cityair.operators.sequence import broadcast_if_small, bucket_sizes
 from cityair.sinks.scratch import save_table
 from cityair.settings import DEFAULT, Settings
 from cityair.sinks.logs import metrics_log_rows
@@ -60,9 +60,20 @@ class CityData:
     def decoded(self) -> DataFrame:
         return decode_readings(self.table("raw_city_data"))
 
+    @cached_property
+    def bucket_sizes(self) -> DataFrame:
+        """Per-city bucket lengths estimated from raw message keys and arrival times.
+
+        The message key is the lower-cased city, so trimmed it is the city key; no JSON is
+        decoded for this estimate.
+        """
+        raw = self.table("raw_city_data").select(
+            F.regexp_replace(F.col("msg_key"), r"^\s+|\s+$", "").alias("city_key"), F.col("arrived_at").alias("ts"))
+        return bucket_sizes(raw, "city_key", "ts", self.settings.rows_per_bucket, self.settings.sequence_bucket_seconds)
+
     @cached_property
     def enriched_full(self) -> DataFrame:
-        return E.enrich_full(self.decoded, self.baselines_for_join, self.settings)
+        return E.enrich_full(self.decoded, self.baselines_for_join, self.settings, sizes=self.bucket_sizes)
 
     @cached_property
     def enriched(self) -> DataFrame:
