@@ -231,6 +231,10 @@ VALID_REGISTRY = (
     "regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS trimmed, latitude, longitude FROM city_registry) "
     "WHERE trimmed <> '' AND latitude IS NOT NULL AND longitude IS NOT NULL")
 
+SEARCH_CITIES = _with(DECODED_CTE, "cities AS (SELECT DISTINCT city_key FROM decoded WHERE city_key IS NOT NULL)") + (
+    "SELECT t.term_id, c.city_key FROM search_terms t JOIN cities c ON t.term IS NULL "
+    "OR regexp_replace(t.term, '\\s+', '', 'g') = '' OR contains(c.city_key, lower(t.term))")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_readings": DECODE_READINGS,
@@ -260,4 +264,5 @@ REFERENCE_SQL = {
     "network_overview": NETWORK_OVERVIEW,
     "co_moving_pairs": CO_MOVING_PAIRS,
     "valid_registry": VALID_REGISTRY,
+    "search_cities": SEARCH_CITIES,
 }
