@@ -235,6 +235,18 @@ SEARCH_CITIES = _with(DECODED_CTE, "cities AS (SELECT DISTINCT city_key FROM dec
     "SELECT t.term_id, c.city_key FROM search_terms t JOIN cities c ON t.term IS NULL "
     "OR regexp_replace(t.term, '\\s+', '', 'g') = '' OR contains(c.city_key, lower(t.term))")
 
+_PM = ("CASE WHEN json_type(b, '$.current.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+       "THEN TRY_CAST(json_extract(b, '$.current.{f}')::VARCHAR AS DOUBLE) END")
+FLATTEN_SECONDARY = _with(
+    "valid AS (SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at, latitude, longitude, "
+    "CASE WHEN json_valid(body) THEN body END AS b FROM secondary_responses)",
+    "parsed AS (SELECT fetch_id, fetched_at, floor(latitude * 100 + 0.5) / 100 AS lat_key, "
+    "floor(longitude * 100 + 0.5) / 100 AS lon_key, " + _PM.format(f="pm2_5") + " AS pm25, "
+    + _PM.format(f="pm10") + " AS pm10, json_type(b) = 'OBJECT' AND json_type(b, '$.current') = 'OBJECT' AS ok "
+    "FROM valid)") + (
+    "SELECT fetch_id, fetched_at, lat_key, lon_key, pm25, pm10, printf('open-meteo@%.2f,%.2f', lat_key, lon_key) "
+    "AS label FROM parsed WHERE ok AND (pm25 IS NOT NULL OR pm10 IS NOT NULL)")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_readings": DECODE_READINGS,
@@ -265,4 +277,5 @@ REFERENCE_SQL = {
     "co_moving_pairs": CO_MOVING_PAIRS,
     "valid_registry": VALID_REGISTRY,
     "search_cities": SEARCH_CITIES,
+    "flatten_secondary": FLATTEN_SECONDARY,
 }
