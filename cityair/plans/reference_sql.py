@@ -247,6 +247,17 @@ FLATTEN_SECONDARY = _with(
     "SELECT fetch_id, fetched_at, lat_key, lon_key, pm25, pm10, printf('open-meteo@%.2f,%.2f', lat_key, lon_key) "
     "AS label FROM parsed WHERE ok AND (pm25 IS NOT NULL OR pm10 IS NOT NULL)")
 
+_HAVERSINE = ("2 * 6371.0 * atan2(sqrt(a), sqrt(1 - a))")
+NEAREST_CITY = _with(*_READINGS, SNAPSHOT_CTE,
+    "reg AS (" + VALID_REGISTRY + ")",
+    "pairs AS (SELECT p.point_id, r.city_key, pow(sin(radians(r.latitude - p.latitude) / 2), 2) + "
+    "cos(radians(p.latitude)) * cos(radians(r.latitude)) * pow(sin(radians(r.longitude - p.longitude) / 2), 2) AS a "
+    "FROM user_points p, reg r WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL)",
+    "best AS (SELECT point_id, arg_min(city_key, (d, city_key)) AS city_key, min(d) AS d FROM "
+    "(SELECT point_id, city_key, " + _HAVERSINE + " AS d FROM pairs) GROUP BY point_id)") + (
+    "SELECT b.point_id, b.city_key, CAST(floor(b.d + 0.5) AS BIGINT) AS distance_km, s.aqi, s.risk_level "
+    "FROM best b LEFT JOIN snapshot s ON s.city_key = b.city_key")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_readings": DECODE_READINGS,
@@ -278,4 +289,5 @@ REFERENCE_SQL = {
     "valid_registry": VALID_REGISTRY,
     "search_cities": SEARCH_CITIES,
     "flatten_secondary": FLATTEN_SECONDARY,
+    "nearest_city": NEAREST_CITY,
 }
