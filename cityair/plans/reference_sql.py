@@ -258,6 +258,28 @@ NEAREST_CITY = _with(*_READINGS, SNAPSHOT_CTE,
     "SELECT b.point_id, b.city_key, CAST(floor(b.d + 0.5) AS BIGINT) AS distance_km, s.aqi, s.risk_level "
     "FROM best b LEFT JOIN snapshot s ON s.city_key = b.city_key")
 
+def _typed(path: str, kind: str) -> str:
+    t = f"json_type(b, '{path}')"
+    raw = f"json_extract(b, '{path}')::VARCHAR"
+    if kind == "i":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS INTEGER) END"
+    if kind == "l":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS BIGINT) END"
+    return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({raw} AS DOUBLE) END"
+
+
+FLATTEN_WEATHER = _with(
+    "valid AS (SELECT poll_id, city, timezone('UTC', polled_at) AS polled_at, "
+    "CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b FROM weather_responses)") + (
+    "SELECT poll_id, city, polled_at, COALESCE(" + _typed("$.coord.lat", "d") + ", 0.0) AS latitude, "
+    "COALESCE(" + _typed("$.coord.lon", "d") + ", 0.0) AS longitude, "
+    + _typed("$.main.temp", "d") + " AS temperature, " + _typed("$.main.humidity", "i") + " AS humidity, "
+    + _typed("$.main.pressure", "i") + " AS pressure, " + _typed("$.wind.speed", "d") + " AS wind_speed, "
+    + _typed("$.clouds.all", "i") + " AS cloud_percentage, "
+    "CASE WHEN json_type(b, '$.weather') = 'ARRAY' AND json_array_length(b, '$.weather') > 0 "
+    "THEN json_extract_string(b, '$.weather[0].description') ELSE 'unknown' END AS weather_description, "
+    "make_timestamp(" + _typed("$.dt", "l") + " * 1000000) AS provider_time FROM valid WHERE b IS NOT NULL")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_readings": DECODE_READINGS,
@@ -290,4 +312,5 @@ REFERENCE_SQL = {
     "search_cities": SEARCH_CITIES,
     "flatten_secondary": FLATTEN_SECONDARY,
     "nearest_city": NEAREST_CITY,
+    "flatten_weather": FLATTEN_WEATHER,
 }
