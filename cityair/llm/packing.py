@@ -24,8 +24,10 @@ END_OF_DOCUMENT = 1
 #: Examples among which the next one for a sequence is chosen; they wait in a task's memory.
 WAITING = 256
 #: Words whose tokens a task remembers, and bytes of text tokenized at once.
-KNOWN_WORDS = 2_000_000
-TEXT_BYTES = 8_000_000
+KNOWN_WORDS = 800_000
+TEXT_BYTES = 2_000_000
+#: A word of its own and one token, which separates new words that are tokenized together, and how many of them are.
+MARK, TOGETHER = "\x01", 500
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,29 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        (self.mark,) = self.ids(MARK)
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the tokens of words, none of which holds the mark."""
+        ids = self.ids(f" {MARK} ".join(words))
+        cuts = np.flatnonzero(ids == self.mark)
+        data = ids.tobytes()
+        for word, a, b in zip(words, np.append(0, cuts + 1).tolist(), np.append(cuts, len(ids)).tolist()):
+            self.known[word.encode()] = data[4 * a: 4 * b]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         words = [text.split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        new = [w.decode() for w in set().union(*words).difference(self.known)]
+        marked = [w for w in new if MARK in w]
+        self.known.update((w.encode(), self.ids(w).tobytes()) for w in marked)
+        plain = [w for w in new if MARK not in w] if marked else new
+        for i in range(0, len(plain), TOGETHER):
+            self.learn(plain[i: i + TOGETHER])
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from cityair.llm.packing import Limits, WordTokenizer, pack, tokenize
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-ODD = ["", "It's  40km away,\n\tisn't IT? ", "a\x1cb  c", "İstanbul ΣΣ é ́x", "x <|endoftext|>y <|ENDOFTEXT|>", "!!! ... ###", "中文 \U0001f600", "w" * 3000]
+ODD = ["", "It's  40km away,\n\tisn't IT? ", "a\x1cb  c", "İstanbul ΣΣ é ́x", "x <|endoftext|>y <|ENDOFTEXT|>", "!!! ... ###", "中文 \U0001f600", "w" * 3000, "a\x01b \x01 c"]
 
 
 def test_tokens_of_words_are_those_of_the_text():
