@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from cityair.llm.sampling import sampled_ids
 from cityair.llm.words import text_bytes
 
-TERMS = 4096
+TERMS = 2048
 #: Which of the terms each pair of bytes counts for.
-PAIR_TERMS = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)).astype(np.int64)
+PAIR_TERMS = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(53)).astype(np.int64)
 #: A repeated word counts as much as so many pairs of bytes.
 REPEAT_WEIGHT = 20
-#: Labelled documents that vote, and those of them that shape the latent space.
-LABELLED, DECOMPOSED = 4096, 2048
+#: Labelled documents that shape the latent space and vote.
+LABELLED = 4096
 DIMENSIONS, NEIGHBOURS = 64, 15
 BLOCK = 1024
 
@@ -48,6 +48,14 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def latent_space(terms: np.ndarray, dimensions: int, rounds: int = 6) -> np.ndarray:
+    """The leading right singular vectors, as columns, by orthogonal iteration, which needs little memory."""
+    space = np.random.default_rng(0).normal(size=(terms.shape[1], min(dimensions, len(terms)))).astype(np.float32)
+    for _ in range(rounds):
+        space = np.linalg.qr(terms.T @ (terms @ space))[0]
+    return space
+
+
 @dataclass(frozen=True)
 class NeighbourVote:
     """The latent space, labelled documents in it as unit vectors, and their labels."""
@@ -84,8 +92,8 @@ def fit_votes(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
     if not len(rows):
         return NeighbourVote(np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]))
     rows = rows.sort_values("hash")  # the order in which tasks end must not matter
-    terms = np.stack([np.frombuffer(t, np.float16) for t in rows["terms"]]).astype(np.float32)
-    space = np.linalg.svd(terms[:DECOMPOSED], full_matrices=False)[2][:dimensions].T.copy()
+    terms = np.frombuffer(b"".join(rows["terms"]), np.float16).reshape(-1, TERMS).astype(np.float32)
+    space = latent_space(terms, dimensions)
     return NeighbourVote(space, unit(terms @ space), rows["label"].to_numpy(float))
 
 
