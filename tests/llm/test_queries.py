@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cityair.llm import queries
+from cityair.llm.secret_scan import KINDS, secret_spans
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -26,6 +27,11 @@ def test_digests(spark, sf01):
     for r in queries.repeated_passages(spark, sf01).where("n_removed = 0").limit(50).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", text[r["doc_id"]])
         assert (r["n_words"], r["kept_sha256"]) == (len(words), hashlib.sha256(" ".join(words).encode()).hexdigest())
+    for r in queries.document_secrets(spark, sf01).where("spans <> ''").collect():
+        base, spans = secret_spans(text[r["doc_id"]])
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(k == kind for _, _, k in base) for kind in range(3)]
+        listed = [",".join(f"{KINDS[k]}:{a}:{b}" for a, b, k in found) for found in (base, spans)]
+        assert (r["base_sha256"], r["spans"]) == (hashlib.sha256(listed[0].encode()).hexdigest(), listed[1])
     piece = queries.packed_documents(spark, sf01).orderBy("doc_id", "start").first()
     assert piece["start"] == 0 and 0 <= piece["ids_crc32"] < 2**32
 
