@@ -23,8 +23,8 @@ from cityair.llm.words import chunks, text_bytes
 END_OF_DOCUMENT = 1
 #: Examples among which the next one for a sequence is chosen; they wait in a task's memory.
 WAITING = 256
-#: Words whose tokens a task remembers, and bytes of text tokenized at once.
-KNOWN_WORDS = 800_000
+#: New words after which a task forgets those not met since as many before, and bytes of text tokenized at once.
+KNOWN_WORDS = 200_000
 TEXT_BYTES = 2_000_000
 #: A word of its own and one token, which separates new words that are tokenized together, and how many of them are.
 MARK, TOGETHER = "\x01", 500
@@ -55,6 +55,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         (self.mark,) = self.ids(MARK)
 
     def ids(self, text: str) -> np.ndarray:
@@ -71,8 +72,10 @@ class WordTokenizer:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         words = [text.split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w.decode() for w in set().union(*words).difference(self.known)]
+            self.known, self.older = {}, self.known
+        missing = set().union(*words).difference(self.known)
+        self.known.update((w, self.older[w]) for w in missing & self.older.keys())
+        new = [w.decode() for w in missing if w not in self.known]
         marked = [w for w in new if MARK in w]
         self.known.update((w.encode(), self.ids(w).tobytes()) for w in marked)
         plain = [w for w in new if MARK not in w] if marked else new

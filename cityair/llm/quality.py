@@ -28,7 +28,7 @@ REPEAT_WEIGHT = 20
 #: Labelled documents that shape the latent space and vote.
 LABELLED = 4096
 DIMENSIONS, NEIGHBOURS = 64, 15
-BLOCK = 1024
+BLOCK = 256
 
 
 def term_vectors(texts: list[bytes]) -> np.ndarray:
