@@ -131,53 +131,34 @@ def validation_or_unavailable(status: Column) -> Column:
     return F.when(status.isNull() | (status == F.lit("")), F.lit("UNAVAILABLE")).otherwise(status)
 
 
-def _pct(value: Column) -> Column:
-    return F.format_string("%.1f", F.abs(value))
-
-
 def context_message(city: Column, risk: Column, deviation: Column, trend_delta: Column,
                     anomaly: Column, driver: Column, status: Column) -> Column:
-    """One-sentence context for a reading: baseline gap, trend and anomaly notes, driver, validation."""
-    dev = F.coalesce(deviation, F.lit(0.0))
-    delta = F.coalesce(trend_delta, F.lit(0.0))
-    side = F.when(dev >= 0, F.lit("above")).otherwise(F.lit("below"))
-    trend_side = F.when(delta >= 0, F.lit("above")).otherwise(F.lit("below"))
-    normal = F.concat(F.lit("Normal conditions in "), F.coalesce(city, F.lit("")), F.lit(": AQI "),
-                      _pct(dev), F.lit("% "), side, F.lit(" its baseline."))
-    risky = F.concat(
-        F.lit("AQI "), _pct(dev), F.lit("% "), side, F.lit(" baseline"),
-        F.when(F.abs(delta) > F.lit(0.1),
-               F.concat(F.lit(", "), _pct(delta), F.lit("% "), trend_side, F.lit(" the recent average"))).otherwise(F.lit("")),
-        F.when(anomaly, F.lit(", flagged as an anomaly")).otherwise(F.lit("")),
-        F.lit("."),
-    )
-    body = F.when(risk == F.lit(NORMAL), normal).otherwise(risky)
-    driver_note = F.when(driver != F.lit("AQI"), F.concat(F.lit(" Main factor: "), driver, F.lit("."))).otherwise(F.lit(""))
-    validation_note = (
-        F.when(status == F.lit("MATCH"), F.lit(" Secondary source agrees."))
-        .when(status == F.lit("MINOR_DEVIATION"), F.lit(" Secondary source differs slightly."))
-        .when(status == F.lit("MAJOR_DEVIATION"), F.lit(" Secondary source differs strongly; lower confidence."))
-        .otherwise(F.lit(""))
-    )
-    return F.concat(body, driver_note, validation_note)
+    """What stands behind a reading, as notes after the city's name; notes without a value are left out."""
+    signed = lambda value, of: F.when(value.isNotNull(), F.concat(F.format_string("%+.1f%%", value), F.lit(f" on {of}")))
+    checks = {"MATCH": "a second source confirms it", "MINOR_DEVIATION": "a second source is a little off",
+              "MAJOR_DEVIATION": "a second source contradicts it"}
+    notes = [
+        F.concat(F.lit("risk "), F.lower(risk)),
+        signed(deviation, "the long-term mean"),
+        signed(trend_delta, "the last readings"),
+        F.when(anomaly, F.lit("sudden jump")),
+        F.concat(F.lit("set by "), driver),
+        F.coalesce(*[F.when(status == F.lit(s), F.lit(note)) for s, note in checks.items()], F.lit("not checked against a second source")),
+    ]
+    return F.concat(F.coalesce(city, F.lit("Unnamed city")), F.lit(": "), F.concat_ws("; ", *notes))
 
 
 def recommendation(risk: Column, trend: Column, driver: Column, aqi: Column) -> Column:
-    """One of nine advice texts chosen by risk group and trend."""
-    d = F.coalesce(driver, F.lit("AQI"))
-    a = F.coalesce(aqi, F.lit(0)).cast("string")
-    high = risk.isin(*HIGH_RISKS)
-    elevated = risk == F.lit("ELEVATED")
-    rising = trend == F.lit("RISING")
-    falling = trend == F.lit("FALLING")
-    return (
-        F.when(high & rising, F.concat(F.lit("Very poor and worsening air ("), d, F.lit("): stay indoors; wear a respirator outside.")))
-        .when(high & falling, F.concat(F.lit("Very poor air ("), d, F.lit(") that is improving: stay indoors until AQI is under 150.")))
-        .when(high, F.concat(F.lit("Persistent heavy pollution ("), d, F.lit(", AQI "), a, F.lit("): keep windows shut and limit time outside.")))
-        .when(elevated & rising, F.concat(F.lit("Air getting worse ("), d, F.lit("): sensitive people should go indoors; others cut outdoor time.")))
-        .when(elevated & falling, F.concat(F.lit("Raised pollution ("), d, F.lit(") is easing; conditions should normalise soon.")))
-        .when(elevated, F.concat(F.lit("Moderately poor air ("), d, F.lit("): sensitive people should avoid outdoor exercise.")))
-        .when(rising, F.concat(F.lit("Air is acceptable but getting worse ("), d, F.lit("); watch for updates.")))
-        .when(falling, F.lit("Air is improving; a good time to be outdoors."))
-        .otherwise(F.lit("Air is good; outdoor activity is safe for everyone."))
+    """Advice in two sentences: what the risk group allows now, and when to look again given the trend."""
+    now = (
+        F.when(risk.isin(*HIGH_RISKS), F.lit("cancel outdoor sport and run air filters."))
+        .when(risk == F.lit("ELEVATED"), F.lit("hold sport indoors for children and people with asthma or heart disease."))
+        .otherwise(F.lit("no limits on time outdoors."))
+    )
+    later = (
+        F.when(trend == F.lit("RISING"), F.lit("Values climb: look again within the hour."))
+        .when(trend == F.lit("FALLING"), F.lit("Values drop: this may be relaxed later today."))
+        .otherwise(F.lit("Values hold: look again tomorrow."))
     )
+    cause = F.concat(F.coalesce(driver, F.lit("AQI")), F.lit(" (AQI "), F.coalesce(aqi.cast("string"), F.lit("unknown")), F.lit("): "))
+    return F.concat(cause, now, F.lit(" "), later)

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
 ALL_DIGITS = r"^\d+$"
+#: The last millisecond of the year 9999; larger numbers are no reading times.
+LAST_MILLIS = 253_402_300_799_999
 
 
 def parse_instant(text: Column, fallback: Column) -> Column:
-    """An ISO-8601 instant with Z or an offset; else epoch milliseconds if all digits; else fallback.
+    """An ISO-8601 instant with Z or an offset; else epoch milliseconds up to the year 9999 if all digits; else fallback.
 
     A bare date or a local time without zone is not an instant.
     """
     with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
     iso = F.when(text.rlike(ISO_INSTANT), with_seconds.try_cast("timestamp"))
-    millis = F.when(text.rlike(ALL_DIGITS), F.timestamp_millis(text.try_cast("bigint")))
+    number = text.try_cast("bigint")
+    millis = F.when(text.rlike(ALL_DIGITS) & (number <= LAST_MILLIS), F.timestamp_millis(number))
     return F.coalesce(iso, millis, fallback)
 
 

@@ -14,8 +14,9 @@ BASELINE_COLUMNS = [
 ]
 
 # Exact decimal type for history sums: cells carry a few decimals, and summing decimals
-# keeps means (and their half-up rounding) independent of partitioning.
-_EXACT = "decimal(24,6)"
+# keeps means (and their half-up rounding) independent of partitioning. Values of 10^24 and
+# more are left out of the means.
+_EXACT = "decimal(30,6)"
 
 
 def normalize_cities(resolved: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def city_baselines(cleaned: DataFrame) -> DataFrame:
     task, so a city with a huge history costs no more shuffle than a small one.
     """
     keyed = cleaned.withColumn("city_key", history_city_key(F.col("city"))).filter(F.col("city_key").isNotNull())
-    exact = {c: F.col(c).cast(_EXACT) for c in ("aqi", "pm25", "pm10", "temperature", "humidity")}
+    exact = {c: F.col(c).try_cast(_EXACT) for c in ("aqi", "pm25", "pm10", "temperature", "humidity")}
     agg = keyed.groupBy("city_key").agg(
         F.avg(exact["aqi"]).alias("_aqi"),
         F.avg(exact["pm25"]).alias("_pm25"),

@@ -52,7 +52,6 @@ def build_city_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     path = new_scratch(spark, "baselines")
     B.write_baselines(d.baselines, path)
-    B.write_baselines(d.baselines, path)
     return spark.read.parquet(path).select(*B.BASELINE_COLUMNS)
 
 
@@ -153,12 +152,10 @@ def condition_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows routed to the intelligence and alert topics, written as topic files (the batch
-    written twice to show a rerun adds no copies) and read back."""
+    """Enriched rows routed to the intelligence and alert topics, written as topic files and read back."""
     path = new_scratch(spark, "topics")
     rows = TP.route_enriched(_data(spark, data_dir).enriched)
     TP.write_topic_rows(rows, path, 0)
-    TP.write_topic_rows(rows, path, 0)
     return spark.read.parquet(path).select("msg_seq", "topic", "key", "value")
 
 
@@ -167,13 +164,12 @@ def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows appended to a date-partitioned metrics log (the batch written twice), read back."""
+    """Enriched rows appended to a date-partitioned metrics log and read back."""
     d = _data(spark, data_dir)
     path = new_scratch(spark, "metrics-log")
     rows = d.metrics_log
     L.append_batch(rows, path, 0)
-    L.append_batch(rows, path, 0)
-    return L.read_log(spark, path).select(*L.METRICS_LOG_COLUMNS)
+    return L.read_log(spark, path, L.METRICS_LOG).select(*L.METRICS_LOG_COLUMNS)
 
 
 # Alerts.
@@ -183,12 +179,11 @@ def alert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts appended to a date-partitioned alert log (the batch written twice), read back."""
+    """Alerts appended to a date-partitioned alert log and read back."""
     path = new_scratch(spark, "alert-log")
     rows = L.alert_log_rows(_data(spark, data_dir).alerts)
     L.append_batch(rows, path, 0)
-    L.append_batch(rows, path, 0)
-    return L.read_log(spark, path).select(*A.ALERT_COLUMNS)
+    return L.read_log(spark, path, L.ALERT_LOG).select(*A.ALERT_COLUMNS)
 
 
 def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,9 +214,7 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics, alerts = f"{root}/metrics", f"{root}/alerts"
     L.append_batch(d.metrics_log, metrics, 0)
     L.append_batch(L.alert_log_rows(d.alerts), alerts, 0)
-    report, _ = L.apply_retention(spark, {"metrics": metrics, "alerts": alerts}, utc_timestamp(DEFAULT_AS_OF),
-                                  f"{root}/retained")
-    return report
+    return L.apply_retention(spark, {"metrics": metrics, "alerts": alerts}, utc_timestamp(DEFAULT_AS_OF))
 
 
 # Snapshot and network views.
@@ -433,7 +426,7 @@ def alerts_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     E.enrich_full(readings, d.baselines_for_join, d.settings).write.mode("overwrite").parquet(f"{root}/enriched")
     enriched = spark.read.parquet(f"{root}/enriched")
     L.append_batch(L.alert_log_rows(A.raise_alerts(enriched, d.settings)), f"{root}/alerts", 0)
-    alerts = L.read_log(spark, f"{root}/alerts")
+    alerts = L.read_log(spark, f"{root}/alerts", L.ALERT_LOG)
     return alerts.withColumnRenamed("msg_seq", "poll_id").select(
         "id", "poll_id", "city", "recorded_at", "risk_level", "aqi", "city_health_score", "primary_driver",
         "alert_type", "alert_state")

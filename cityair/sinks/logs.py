@@ -2,13 +2,13 @@
 
 Writes are idempotent per batch: each batch writes its own (date, batch) partitions with
 dynamic partition overwrite, so replaying a batch replaces only what it wrote before.
-Retention writes the retained rows as a new version of a log rather than deleting files.
+Retention moves the retained rows of a log to a new version, which readers and writers
+then follow; files of older versions can be deleted once no query reads them.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,12 @@ METRICS_LOG_COLUMNS = [
     "city_health_score", "risk_level", "aqi_trend", "anomaly", "aqi_deviation_percent", "primary_driver",
 ]
 
+METRICS_LOG = ("msg_seq bigint, city string, recorded_at timestamp, recorded_date date, aqi int, pm25 double, pm10 double, "
+               "temperature double, humidity int, city_health_score double, risk_level string, aqi_trend string, anomaly boolean, "
+               "aqi_deviation_percent double, primary_driver string")
+ALERT_LOG = ("id string, msg_seq bigint, city string, recorded_at timestamp, risk_level string, message string, aqi int, "
+             "city_health_score double, primary_driver string, alert_type string, alert_state string, recorded_date date")
+
 
 def metrics_log_rows(enriched: DataFrame) -> DataFrame:
     """Stored form of enriched readings: city is the key, recorded_at the reading time."""
@@ -38,34 +44,39 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch into a date-partitioned log; replaying the batch leaves one copy."""
     (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("recorded_date", "batch_id").parquet(path))
+     .partitionBy("recorded_date", "batch_id").parquet(current_version(rows.sparkSession, path)))
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+def current_version(spark: SparkSession, path: str) -> str:
+    """Where the log's rows are now: retention moves them to a new version and names it in the log's folder."""
+    try:
+        newest = spark.read.schema("version bigint").parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+    except AnalysisException:  # no retention yet
+        newest = None
+    return f"{path}/rows-{newest or 0}"
 
 
-def retention_counts(log: DataFrame, cutoff: Column) -> DataFrame:
-    expired = F.col("recorded_at") < cutoff
-    return log.agg(F.count_if(expired).alias("removed"), F.count_if(~expired).alias("kept"))
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The log's rows; the schema is declared, as a log may have none."""
+    return spark.read.schema(schema).parquet(current_version(spark, path))
 
 
-def apply_retention(spark: SparkSession, logs: dict[str, str], as_of: Column, output_root: str,
-                    settings: Settings = DEFAULT) -> tuple[DataFrame, dict[str, str]]:
-    """Retain rows with recorded_at >= as_of - retention of each named log; report removed and kept.
+def apply_retention(spark: SparkSession, logs: dict[str, str], as_of: Column, settings: Settings = DEFAULT) -> DataFrame:
+    """Remove rows with recorded_at < as_of - retention from each named log; report removed and kept.
 
-    The retained rows of each log are written as a new version of it under `output_root`
-    (same date/batch partitioning); the given logs are only read, and readers move to the
-    returned locations. Rows exactly at the cutoff stay, and applying retention again with
-    the same as_of to a new version removes nothing.
+    Rows exactly at the cutoff stay, and a second run with the same as_of removes nothing. Run it between
+    the batches of a log's writer: rows added to a log while its rows move are not seen.
     """
     cutoff = as_of - F.make_dt_interval(days=F.lit(settings.retention_days))
-    reports, versions = [], {}
+    expired = F.col("recorded_at") < cutoff
+    reports = []
     for name, path in logs.items():
-        log = spark.read.parquet(path)
-        counts = retention_counts(log, cutoff).collect()[0]
-        reports.append((name, int(counts["removed"]), int(counts["kept"])))
-        version = f"{output_root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-        log.filter(F.col("recorded_at") >= cutoff).write.partitionBy("recorded_date", "batch_id").parquet(version)
-        versions[name] = version
-    return spark.createDataFrame(reports, "log string, removed bigint, kept bigint"), versions
+        source = current_version(spark, path)
+        stored = spark.read.schema("recorded_at timestamp").parquet(source)
+        removed, kept = stored.agg(F.count_if(expired), F.count_if(~expired)).first()
+        if removed:
+            version = int(source.rpartition("-")[2]) + 1
+            spark.read.parquet(source).where(~expired).write.partitionBy("recorded_date", "batch_id").parquet(f"{path}/rows-{version}")
+            spark.range(version, version + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+        reports.append((name, removed, kept))
+    return spark.createDataFrame(reports, "log string, removed bigint, kept bigint")

@@ -18,9 +18,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream; new files landing under the name are picked up in order."""
+    """The same table, one file or a folder of part files, as a file stream; part files that land later are picked up in order."""
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # As a pattern, the path may name a file as well as a folder of part files.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.[p]arquet")

@@ -24,7 +24,7 @@ def test_metrics_log_is_idempotent_per_batch(spark, tmp_path):
     L.append_batch(rows, path, 7)
     L.append_batch(rows, path, 7)
     L.append_batch(rows.limit(1), path, 8)
-    log = L.read_log(spark, path)
+    log = L.read_log(spark, path, L.METRICS_LOG)
     assert log.count() == 6 and log.filter("city = 'oslo'").count() == 3
 
 
@@ -43,13 +43,24 @@ def test_retention_keeps_the_cutoff_and_is_repeatable(spark, tmp_path):
         (utc_timestamp(as_of) - F.make_dt_interval(days=F.lit(7))).alias("c")).collect()[0]["c"]
     times = [cutoff - timedelta(microseconds=1), cutoff, cutoff + timedelta(days=1)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "msg_seq long, recorded_at timestamp")
+    path, schema = str(tmp_path / "log"), "msg_seq long, recorded_at timestamp, recorded_date date"
+    rows = df.withColumn("recorded_date", F.to_date("recorded_at"))
+    L.append_batch(rows, path, 0)
+    L.append_batch(rows, path, 0)
+    retain = lambda: [tuple(r) for r in L.apply_retention(spark, {"metrics": path}, utc_timestamp(as_of)).collect()]
+    assert retain() == [("metrics", 1, 2)]
+    assert retain() == [("metrics", 0, 2)]
+    L.append_batch(rows.where("msg_seq = 0"), path, 1)
+    assert L.read_log(spark, path, schema).count() == 3
+    assert retain() == [("metrics", 1, 2)]
+    assert sorted(r["msg_seq"] for r in L.read_log(spark, path, schema).collect()) == [1, 2]
+
+
+def test_log_without_rows(spark, tmp_path):
     path = str(tmp_path / "log")
-    L.append_batch(df.withColumn("recorded_date", F.to_date("recorded_at")), path, 0)
-    report, versions = L.apply_retention(spark, {"metrics": path}, utc_timestamp(as_of), str(tmp_path / "v1"))
-    assert [tuple(r) for r in report.collect()] == [("metrics", 1, 2)]
-    again, _ = L.apply_retention(spark, {"metrics": versions["metrics"]}, utc_timestamp(as_of), str(tmp_path / "v2"))
-    assert [tuple(r) for r in again.collect()] == [("metrics", 0, 2)]
-    assert spark.read.parquet(path).count() == 3
+    L.append_batch(spark.createDataFrame([], L.ALERT_LOG), path, 0)
+    assert L.read_log(spark, path, L.ALERT_LOG).count() == 0
+    assert [tuple(r) for r in L.apply_retention(spark, {"alerts": path}, utc_timestamp("2026-03-17T00:00:00Z")).collect()] == [("alerts", 0, 0)]
 
 
 def test_raw_topic_round_trip(spark, sf001):
