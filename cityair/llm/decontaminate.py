@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityair.llm.words import ALPHANUMERIC, LOWER, chunks, hashed_words, text_bytes
+from cityair.llm.words import ALPHANUMERIC, LOWER, chunks, hashed_words, small_batches, text_bytes
 from cityair.sinks.scratch import save_table
 
 WINDOW_WORDS = 10
@@ -27,6 +27,8 @@ WINDOW_WORDS = 10
 SLOP_WORDS = 3
 #: Terms looked for in one pass over the documents (8 bytes each); more terms take more passes.
 TERMS_PER_PASS = 1_000_000
+#: Bytes of text hashed at once.
+HASHED_BYTES = 1_000_000
 
 TO_SPACES = bytes(b if ALPHANUMERIC[b] else 32 for b in LOWER)
 
@@ -52,7 +54,7 @@ def item_terms(items: DataFrame) -> DataFrame:
 
 def found_terms(documents: list[bytes], terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(text's index, position in it, index among the sorted terms) of every word that is one of the terms."""
-    for part in chunks(documents):
+    for part in chunks(documents, HASHED_BYTES):
         words = hashed_words(documents[part], ALPHANUMERIC, lower=True)
         place = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
         hit = np.flatnonzero(terms[place] == words.hashes)
@@ -76,7 +78,7 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     def counting(block: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             times = np.zeros(len(block), np.int64)
-            for batch in batches:
+            for batch in small_batches(batches):
                 for _, _, term in found_terms(text_bytes(batch.column(1)), block):
                     times += np.bincount(term, minlength=len(block))
             some = np.flatnonzero(times)
@@ -95,7 +97,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def posting(block: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 keys = batch.column(0).to_numpy()
                 for owner, position, term in found_terms(text_bytes(batch.column(1)), block):
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (block[term].view(np.int64), keys[owner], position)],
@@ -174,7 +176,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     matches = aligned.groupBy("document").agg(F.collect_set(F.struct("item_id", "item_text", "shift", "gap")).alias("matches"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text, found in zip(text_bytes(batch["text"]), batch["matches"].to_pylist()):
                 words = words_of(text)

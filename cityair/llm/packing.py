@@ -18,13 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityair.llm.words import chunks, text_bytes
+from cityair.llm.words import chunks, small_batches, text_bytes
 
 END_OF_DOCUMENT = 1
 #: Examples among which the next one for a sequence is chosen; they wait in a task's memory.
 WAITING = 256
 #: New words after which a task forgets those not met since as many before, and bytes of text tokenized at once.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 150_000
 TEXT_BYTES = 2_000_000
 #: A word of its own and one token, which separates new words that are tokenized together, and how many of them are.
 MARK, TOGETHER = "\x01", 500
@@ -103,7 +103,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = text_bytes(batch.column(1))
             for part in chunks(texts, TEXT_BYTES):
                 tokens = [t + end for t in tokenizer(tokenizer_path)(texts[part])]
@@ -199,7 +199,7 @@ def pack(examples: DataFrame, limits: Limits = Limits(), id_column: str = "doc_i
             packer.pieces = []
             return pa.RecordBatch.from_arrays([pa.array(key, ids), *(pa.array(c, f.type) for c, f in zip(rest, PIECES))], ["id", *PIECES.names])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.schema.field(0).type
             for key, tokens, prompt in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 packer.add((key, tokens, prompt, 0))

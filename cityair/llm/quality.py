@@ -102,8 +102,8 @@ def quality_score(text: Column, model: NeighbourVote) -> Column:
 
     @F.arrow_udf("double")
     def scored(column: pa.Array) -> pa.Array:
-        texts = text_bytes(column)
-        return pa.array(np.concatenate([*(model.scores(texts[i: i + BLOCK]) for i in range(0, len(texts), BLOCK)), []]))
+        blocks = (text_bytes(column.slice(i, BLOCK)) for i in range(0, len(column), BLOCK))
+        return pa.array(np.concatenate([*map(model.scores, blocks), []]))
 
     return scored(text)
 

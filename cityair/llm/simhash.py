@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityair.llm.components import connected_components
-from cityair.llm.words import LOWER, text_bytes
+from cityair.llm.words import LOWER, small_batches, text_bytes
 from cityair.sinks.scratch import save_table
 
 SHINGLE_WORDS = 3
@@ -42,7 +42,7 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """(id, fingerprint) of every row; the fingerprint's 64 bits are kept in a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints = pa.array([fingerprint(t, shingle_words) for t in text_bytes(batch.column(1))], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["id", "fingerprint"])
 

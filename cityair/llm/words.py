@@ -24,6 +24,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, so that a task holds few texts as Python objects at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of the texts, each of at most `limit` bytes or of one text."""
     start = size = 0
@@ -58,7 +65,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def cached_powers(base: int, n: int) -> np.ndarray:
     if len(_POWERS.get(base, ())) < n:
-        _POWERS[base] = powers(base, max(n, CHUNK_BYTES + 10_000) if n <= CHUNK_BYTES + 10_000 else n)
+        _POWERS[base] = powers(base, n + n // 4)
     return _POWERS[base][:n]
 
 
