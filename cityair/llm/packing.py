@@ -94,12 +94,8 @@ def tokenizer(path: str) -> WordTokenizer:
     return _TOKENIZERS[path]
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, tokens, prompt): token ids of each whole text and END_OF_DOCUMENT, in 4 bytes each.
-
-    `prompt` counts leading tokens that bear no loss, here none. Null texts count as empty. The file
-    must lie at the same path on every executor.
-    """
+def tokenizing(tokenizer_path: str):
+    """Tasks that turn (id, text) rows into (id, tokens, prompt) rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
@@ -109,8 +105,17 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", te
                 tokens = [t + end for t in tokenizer(tokenizer_path)(texts[part])]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part.start:part.stop], pa.array(tokens, pa.binary()), pa.array([0] * len(tokens), pa.int64())], ["id", "tokens", "prompt"])
 
+    return run
+
+
+def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, tokens, prompt): token ids of each whole text and END_OF_DOCUMENT, in 4 bytes each.
+
+    `prompt` counts leading tokens that bear no loss, here none. Null texts count as empty. The file
+    must lie at the same path on every executor.
+    """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, tokens binary, prompt long")
+    return docs.mapInArrow(tokenizing(tokenizer_path), f"id {docs.schema['id'].dataType.simpleString()}, tokens binary, prompt long")
 
 
 @dataclass
@@ -181,15 +186,11 @@ class Packer:
 PIECES = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
-def pack(examples: DataFrame, limits: Limits = Limits(), id_column: str = "doc_id") -> DataFrame:
-    """One row per piece: its example's id, `start`, `length`, `tokens`, `doc_tokens`, `sequence_id` and `offset`.
+PIECE_FIELDS = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
-    Takes (id, tokens, prompt) rows as `tokenize` gives them. Every token lies in exactly one piece.
-    Sequences are full but where a limit on segments or loss comes first, and but for the last of each
-    task, whose lengths are powers of two, for which batches have shapes of their own. Rows repeated
-    are packed each; an empty table gives an empty result.
-    """
-    kind = examples.schema["id"].dataType.simpleString()
+
+def packing(limits: Limits):
+    """Tasks that turn (id, tokens, prompt) rows into pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, ids = Packer(limits, TaskContext.get().partitionId() << 33), pa.null()
@@ -211,5 +212,24 @@ def pack(examples: DataFrame, limits: Limits = Limits(), id_column: str = "doc_i
         if packer.pieces:
             yield packed()
 
-    fields = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
-    return examples.select("id", "tokens", "prompt").mapInArrow(run, f"id {kind}, {fields}").withColumnRenamed("id", id_column)
+    return run
+
+
+def pack(examples: DataFrame, limits: Limits = Limits(), id_column: str = "doc_id") -> DataFrame:
+    """One row per piece: its example's id, `start`, `length`, `tokens`, `doc_tokens`, `sequence_id` and `offset`.
+
+    Takes (id, tokens, prompt) rows as `tokenize` gives them. Every token lies in exactly one piece.
+    Sequences are full but where a limit on segments or loss comes first, and but for the last of each
+    task, whose lengths are powers of two, for which batches have shapes of their own. Rows repeated
+    are packed each; an empty table gives an empty result.
+    """
+    kind = examples.schema["id"].dataType.simpleString()
+    return examples.select("id", "tokens", "prompt").mapInArrow(packing(limits), f"id {kind}, {PIECE_FIELDS}").withColumnRenamed("id", id_column)
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """`pack` of `tokenize`, in one pass, so that each task needs one Python worker and tokens don't leave it in between."""
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    tokens, pieces = tokenizing(tokenizer_path), packing(limits)
+    both = lambda batches: pieces(tokens(batches))
+    return docs.mapInArrow(both, f"id {docs.schema['id'].dataType.simpleString()}, {PIECE_FIELDS}").withColumnRenamed("id", id_column)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cityair.llm.decontaminate import contamination
 from cityair.llm.language import fit_languages, identify_languages
 from cityair.llm.neighbours import nearest_vectors
-from cityair.llm.packing import pack, tokenize
+from cityair.llm.packing import pack_documents
 from cityair.llm.quality import fit_votes, score_quality
 from cityair.llm.secret_scan import KINDS, scan_secrets
 from cityair.llm.simhash import near_duplicates
@@ -77,7 +77,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document's tokens lies in training sequences of 2048, with a checksum of its ids."""
-    pieces = pack(tokenize(read_table(spark, data_dir, "documents"), tokenizer_path()))
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityair.llm.decontaminate import contamination
-from cityair.llm.packing import pack, tokenize
+from cityair.llm.packing import pack_documents
 from cityair.llm.quality import fit_votes, quality_score
 from cityair.llm.queries import tokenizer_path
 from cityair.llm.secret_scan import secrets_in
@@ -51,7 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the tokens of all documents into training sequences."""
-    return pack(tokenize(docs, tokenizer_path()))
+    return pack_documents(docs, tokenizer_path())
 
 
 STAGES = [

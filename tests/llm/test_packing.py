@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from cityair.llm.packing import Limits, WordTokenizer, pack, tokenize
+from cityair.llm.packing import Limits, WordTokenizer, pack, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", "It's  40km away,\n\tisn't IT? ", "a\x1cb  c", "İstanbul ΣΣ é ́x", "x <|endoftext|>y <|ENDOFTEXT|>", "!!! ... ###", "中文 \U0001f600", "w" * 3000, "a\x01b \x01 c"]
@@ -24,7 +24,7 @@ def test_round_trip_and_little_padding(spark):
     texts = [None, *ODD] + [" ".join(rng.choice(["the", "air", "42", "rain,", "naïve"]) for _ in range(rng.choice([3, 50, 400, 3000]))) for _ in range(150)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, tokens long").repartition(3)
     plain = Tokenizer.from_file(PATH)
-    rows = pack(tokenize(docs, PATH)).collect()
+    rows = pack_documents(docs, PATH).collect()
     got, used = defaultdict(list), defaultdict(list)
     for r in rows:
         assert len(r["tokens"]) == 4 * r["length"] > 0
