@@ -24,7 +24,7 @@ END_OF_DOCUMENT = 1
 #: Examples among which the next one for a sequence is chosen; they wait in a task's memory.
 WAITING = 256
 #: New words after which a task forgets those not met since as many before, and bytes of text tokenized at once.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 400_000
 TEXT_BYTES = 2_000_000
 #: A word of its own and one token, which separates new words that are tokenized together, and how many of them are.
 MARK, TOGETHER = "\x01", 500
