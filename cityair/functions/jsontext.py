@@ -1,7 +1,7 @@
 """JSON message validity.
 
-Spark's JSON reader keeps the fields it could read from a truncated document, so a
-message is first checked to be one complete JSON object; anything else decodes as null.
+Spark's JSON reader keeps the fields it could read from a truncated document, and reads some
+texts as numbers and objects as text. Messages and fields are checked first; what fails is null.
 """
 
 from __future__ import annotations
@@ -11,6 +11,23 @@ from pyspark.sql import functions as F
 
 
 def json_object_text(text: Column) -> Column:
-    """The text when it is one complete, well-formed JSON object; else null."""
-    complete = F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
-    return F.when(complete, text)
+    """The text when it is one complete, well-formed JSON object and nothing else; else null.
+
+    As the first of two elements of an array, the text can have nothing after its object. The strict parser
+    refuses repeated keys, of which the last one counts, so objects with them are checked by another one.
+    """
+    pair = F.concat(F.lit("["), text, F.lit(",0]"))
+    whole = F.json_array_length(pair) == 2
+    repeated_keys = F.try_parse_json(text).isNull() & ~text.rlike(r"[\x00-\x1f']")
+    return F.when(text.rlike(r"^\s*\{") & whole & (F.try_parse_json(text).isNotNull() | repeated_keys), text)
+
+
+def json_number(value: Column) -> Column:
+    """A decoded number; null for NaN and infinity, which JSON has only as text."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def json_scalar_text(value: Column, text: Column, name: str) -> Column:
+    """A decoded text field of the flat object `text`; null if the field holds an object or array."""
+    nested = value.rlike(r"^[\[{]") & text.rlike(rf'"{name}"\s*:\s*[\[{{]')
+    return F.when(~nested, value)

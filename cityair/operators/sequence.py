@@ -12,17 +12,16 @@ the full data.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityair.sinks.scratch import save_table
+
 BUCKET = "_bucket"
 HALO = "_halo"
 # Per-key bucket length in microseconds, when buckets are sized per key.
 BUCKET_US = "bucket_us"
 DAY_US = 86_400_000_000
-# Keys (cities) are few; their sizing table is broadcast only below this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def bucket_of(ts: Column, bucket_seconds) -> Column:
@@ -31,14 +30,6 @@ def bucket_of(ts: Column, bucket_seconds) -> Column:
     return F.floor(F.unix_micros(ts) / width).cast("bigint")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a key-sized frame after checking its row count; else leave the join to the planner."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
-
-
 def bucket_sizes(source: DataFrame, key: str, ts: str, rows_per_bucket: int, max_seconds: int) -> DataFrame:
     """One row per key with BUCKET_US: a bucket length that splits the key's busiest day into
     buckets of about `rows_per_bucket` rows (at most `max_seconds`, at least a second).
@@ -56,12 +47,12 @@ def bucket_sizes(source: DataFrame, key: str, ts: str, rows_per_bucket: int, max
 
 
 def size_buckets(df: DataFrame, key: str, sizes: DataFrame, max_seconds: int) -> DataFrame:
-    """Attach BUCKET_US to every row from a key-sized table (broadcast after a size check).
+    """Attach BUCKET_US to every row from a key-sized table, stored so that the planner knows its size.
 
     Keys missing from the table get `max_seconds`, so the length is always a function of
     the key alone, which is all the windows need to be exact.
     """
-    joined = df.join(broadcast_if_small(sizes.select(key, BUCKET_US)), key, "left")
+    joined = df.join(save_table(sizes.select(key, BUCKET_US), "bucket-sizes"), key, "left")
     return joined.withColumn(BUCKET_US, F.coalesce(F.col(BUCKET_US), F.lit(max_seconds * 1_000_000)))
 
 

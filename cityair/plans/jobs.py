@@ -20,7 +20,7 @@ from cityair.operators import ingest as I
 from cityair.operators import network as N
 from cityair.operators import views as V
 from cityair.plans.pipeline import CityData
-from cityair.sinks.scratch import new_scratch
+from cityair.sinks.scratch import new_scratch, save_table
 from cityair.sinks import logs as L
 from cityair.sinks import topics as TP
 from cityair.sources import providers as P
@@ -144,7 +144,12 @@ def recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _data(spark, data_dir).enriched
+    """Enriched readings, also sent to the intelligence and alert topics and appended to the metrics log."""
+    enriched = _data(spark, data_dir).enriched_saved.select(*E.ENRICHED_COLUMNS)
+    root = new_scratch(spark, "enrichment")
+    TP.write_topic_rows(TP.route_enriched(enriched), f"{root}/topics", 0)
+    L.append_batch(L.metrics_log_rows(enriched), f"{root}/metrics-log", 0)
+    return enriched
 
 
 def condition_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,21 +195,25 @@ def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.urgent_alerts(_data(spark, data_dir).alerts)
 
 
-def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.recent_alerts(_data(spark, data_dir).alerts)
+def recent_alerts(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    return A.recent_alerts(_data(spark, data_dir).alerts, int(limit))
 
 
 def city_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.city_alerts(_data(spark, data_dir).alerts)
 
 
-def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.alert_history(_data(spark, data_dir).alerts)
+def alert_history(spark: SparkSession, data_dir: str, levels: str | None = None, city: str | None = None) -> DataFrame:
+    """Stored alerts at the comma-separated risk levels (by default the two highest), of one city or all."""
+    return A.alert_history(_data(spark, data_dir).alerts, levels.split(",") if levels else None, city)
 
 
 def update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed envelopes, written to the feed topic in order per city and read back."""
     d = _data(spark, data_dir)
-    return TP.update_feed(d.enriched_saved.select(*E.ENRICHED_COLUMNS), d.alerts).drop("ts")
+    path = new_scratch(spark, "feed")
+    TP.write_feed(TP.update_feed(d.enriched_saved.select(*E.ENRICHED_COLUMNS), save_table(d.alerts, "alerts")), path, 0)
+    return spark.read.parquet(path).select("msg_seq", "seq_in_reading", "kind", "city", "data", "sent_at")
 
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +269,11 @@ def co_moving_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-city report, also published to its topic."""
     d = _data(spark, data_dir)
-    return N.network_report(d.snapshot_full, N.co_moving_pairs(d.snapshot_full))
+    report = save_table(N.network_report(d.snapshot_full, N.co_moving_pairs(d.snapshot_full)), "network-report")
+    TP.write_topic_rows(TP.network_event(report), new_scratch(spark, "cross-city"), 0)
+    return report
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,16 +318,17 @@ def _busiest_city(log: DataFrame):
     return counts.agg(F.min_by("city", F.struct(-F.col("n"), F.col("city")))).scalar()
 
 
-def history_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest city's stored readings of the seven days before the default time."""
+def history_range(spark: SparkSession, data_dir: str, city: str | None = None, range_name: str = "7d",
+                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stored readings of a city (the busiest one, if none is given) in a range of time up to `as_of`."""
     log = _data(spark, data_dir).metrics_log
-    return V.history_range(log, _busiest_city(log), "7d", utc_timestamp(DEFAULT_AS_OF))
+    return V.history_range(log, city or _busiest_city(log), range_name, utc_timestamp(as_of))
 
 
-def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored readings of the busiest city, newest first."""
+def city_history(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+    """All stored readings of a city (the busiest one, if none is given), newest first."""
     log = _data(spark, data_dir).metrics_log
-    return V.city_history(log, _busiest_city(log))
+    return V.city_history(log, city or _busiest_city(log))
 
 
 def city_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,17 +348,17 @@ def search_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return C.compare_cities(d.table("compare_lists"), d.snapshot_for_join)
+    return C.compare_cities(d.table("compare_lists"), d.snapshot)
 
 
 def metric_best_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return C.metric_best_worst(d.table("compare_lists"), d.snapshot_for_join)
+    return C.metric_best_worst(d.table("compare_lists"), d.snapshot)
 
 
 def comparison_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return C.comparison_profile(d.table("compare_lists"), d.snapshot_for_join)
+    return C.comparison_profile(d.table("compare_lists"), d.snapshot)
 
 
 def nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +415,10 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_provider_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _data(spark, data_dir).ingested
+    """Validated readings from provider polls, also published to the raw, weather, pollution and validation topics."""
+    ingested = save_table(_data(spark, data_dir).ingested, "ingested")
+    TP.write_topic_rows(TP.route_raw(ingested), new_scratch(spark, "raw-topics"), 0)
+    return ingested
 
 
 def route_raw(spark: SparkSession, data_dir: str) -> DataFrame:

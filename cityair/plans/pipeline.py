@@ -19,7 +19,7 @@ from cityair.operators import baselines as B
 from cityair.operators import enrich as E
 from cityair.operators import ingest as I
 from cityair.operators import network as N
-from cityair.operators.sequence import broadcast_if_small, bucket_sizes
+from cityair.operators.sequence import bucket_sizes
 from cityair.sinks.scratch import save_table
 from cityair.settings import DEFAULT, Settings
 from cityair.sinks.logs import metrics_log_rows
@@ -53,7 +53,8 @@ class CityData:
 
     @cached_property
     def baselines_for_join(self) -> DataFrame:
-        return broadcast_if_small(self.baselines)
+        """The baselines as a stored table, whose size in bytes tells the planner whether to broadcast it."""
+        return save_table(self.baselines, "baselines")
 
     # Live readings.
     @cached_property
@@ -105,10 +106,6 @@ class CityData:
     def snapshot(self) -> DataFrame:
         return self.snapshot_full.select(*N.SNAPSHOT_COLUMNS)
 
-    @cached_property
-    def snapshot_for_join(self) -> DataFrame:
-        return broadcast_if_small(self.snapshot)
-
     @cached_property
     def metrics_log(self) -> DataFrame:
         return metrics_log_rows(self.enriched)

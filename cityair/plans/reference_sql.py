@@ -271,8 +271,9 @@ def _typed(path: str, kind: str) -> str:
 FLATTEN_WEATHER = _with(
     "valid AS (SELECT poll_id, city, timezone('UTC', polled_at) AS polled_at, "
     "CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b FROM weather_responses)") + (
-    "SELECT poll_id, city, polled_at, COALESCE(" + _typed("$.coord.lat", "d") + ", 0.0) AS latitude, "
-    "COALESCE(" + _typed("$.coord.lon", "d") + ", 0.0) AS longitude, "
+    "SELECT poll_id, city, polled_at, "
+    "CASE WHEN json_type(b, '$.coord') = 'OBJECT' THEN " + _typed("$.coord.lat", "d") + " ELSE 0.0 END AS latitude, "
+    "CASE WHEN json_type(b, '$.coord') = 'OBJECT' THEN " + _typed("$.coord.lon", "d") + " ELSE 0.0 END AS longitude, "
     + _typed("$.main.temp", "d") + " AS temperature, " + _typed("$.main.humidity", "i") + " AS humidity, "
     + _typed("$.main.pressure", "i") + " AS pressure, " + _typed("$.wind.speed", "d") + " AS wind_speed, "
     + _typed("$.clouds.all", "i") + " AS cloud_percentage, "

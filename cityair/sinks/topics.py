@@ -121,6 +121,22 @@ def update_feed(enriched: DataFrame, alerts: DataFrame) -> DataFrame:
         "msg_seq", "seq_in_reading", "kind", "city", "data", F.current_timestamp().alias("sent_at"), "ts")
 
 
+def network_event(report: DataFrame) -> DataFrame:
+    """The cross-city report as a topic row under its one key; no row without a report."""
+    return report.select(F.lit(CROSS_CITY_TOPIC).alias("topic"), F.lit(CROSS_CITY_KEY).alias("key"),
+                         to_wire_json(report.columns).alias("value"))
+
+
+def write_feed(feed: DataFrame, path: str, batch_id: int, order: tuple[str, ...] = ("ts", "msg_seq", "seq_in_reading")) -> None:
+    """Write feed envelopes so that each city's stand in order, inside files and from file to file.
+
+    A busy city spreads over several files. Rewriting a batch replaces its own files only.
+    """
+    keys = ["city", *order]
+    (feed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").parquet(f"{path}/topic={FEED_TOPIC}/batch_id={batch_id}"))
+
+
 def write_topic_rows(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append topic rows as files partitioned by topic; rewriting a batch replaces its own files only."""
     (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -71,8 +71,8 @@ def flatten_weather(landed: DataFrame, keep: list[str] | None = None) -> DataFra
         "poll_id",
         "city",
         "polled_at",
-        F.coalesce(F.col("w.coord.lat"), F.lit(0.0)).alias("latitude"),
-        F.coalesce(F.col("w.coord.lon"), F.lit(0.0)).alias("longitude"),
+        F.when(F.col("w.coord").isNull(), 0.0).otherwise(F.col("w.coord.lat")).alias("latitude"),
+        F.when(F.col("w.coord").isNull(), 0.0).otherwise(F.col("w.coord.lon")).alias("longitude"),
         F.col("w.main.temp").alias("temperature"),
         F.col("w.main.humidity").alias("humidity"),
         F.col("w.main.pressure").alias("pressure"),

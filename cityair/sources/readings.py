@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityair.functions.jsontext import json_object_text
+from cityair.functions.jsontext import json_number, json_object_text, json_scalar_text
 from cityair.functions.text import city_key
 from cityair.functions.timeparse import parse_instant
 
@@ -49,9 +49,10 @@ def decode_readings(raw: DataFrame) -> DataFrame:
     else its epoch milliseconds, else the arrival time.
     """
     parsed = raw.select(
-        "msg_seq", "arrived_at", F.from_json(json_object_text(F.col("msg_value")), READING_WIRE_SCHEMA).alias("r")
+        "msg_seq", "arrived_at", "msg_value", F.from_json(json_object_text(F.col("msg_value")), READING_WIRE_SCHEMA).alias("r")
     )
-    fields = [F.col(f"r.{w}").alias(c) for w, _, c in READING_FIELDS]
+    fitting = {T.DoubleType(): lambda v, w: json_number(v), T.StringType(): lambda v, w: json_scalar_text(v, F.col("msg_value"), w)}
+    fields = [fitting.get(t, lambda v, w: v)(F.col(f"r.{w}"), w).alias(c) for w, t, c in READING_FIELDS]
     out = parsed.select("msg_seq", "arrived_at", *fields)
     return out.select(
         "msg_seq",

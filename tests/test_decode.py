@@ -2,6 +2,7 @@
 
 import json
 
+from cityair.sources.providers import flatten_weather
 from cityair.sources.readings import decode_readings
 from helpers import T0
 
@@ -37,3 +38,25 @@ def test_reading_time_forms(spark):
     assert ts[2] == "2026-03-02T10:15:30.123000"
     assert ts[3] == ts[4] == ts[5] == arrival
     assert ts[6] == "2026-03-02T10:15:00"
+
+
+def test_json_rules(spark):
+    # Messages corrupted on purpose for this test.
+    got = decode_values(spark, [
+        '{"city": "a", "aqi": 5} stray',
+        '{"city": "a", "aqi": 5}, {"city": "b"}',
+        '{"city": "a", "aqi": 5, "aqi": 6}',
+        '{"city": {"name": "a"}, "source": [1], "apiVersion": "[x]", "aqi": 5, "pm25": "NaN", "pm10": "Infinity"}',
+        ' {"city": "O\'Fallon", "aqi": 5} \n',
+        '{"city": "a", "aqi": 5}}',
+    ])
+    assert [got[i]["aqi"] for i in range(6)] == [None, None, 6, 5, 5, None]
+    assert [got[i]["city"] for i in range(6)] == [None, None, "a", None, "O'Fallon", None]
+    assert (got[3]["source"], got[3]["api_version"], got[3]["pm25"], got[3]["pm10"]) == (None, "[x]", None, None)
+
+
+def test_weather_coordinates(spark):
+    bodies = ['{"main": {"temp": 1}}', '{"coord": {"lon": 2.0}}', '{"coord": {"lon": 2, "lat": 3}}', '{"coord": {"lon": 2}} stray', None]
+    landed = spark.createDataFrame([(i, "c", T0, b) for i, b in enumerate(bodies)], "poll_id long, city string, polled_at timestamp, body string")
+    got = {r["poll_id"]: (r["latitude"], r["longitude"]) for r in flatten_weather(landed).collect()}
+    assert got == {0: (0.0, 0.0), 1: (None, 2.0), 2: (3.0, 2.0)}
