@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityair.functions.rounding import half_up, half_up_decimal
 from cityair.functions.text import city_key, display_name, history_city_key, is_blank
+from cityair.functions.timeparse import utc_date
 
 BASELINE_COLUMNS = [
     "city_key", "city", "average_aqi", "average_pm25", "average_pm10", "min_aqi", "max_aqi",
@@ -58,6 +59,30 @@ def city_baselines(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def finished_days(decoded: DataFrame, history: DataFrame, as_of: Column) -> DataFrame:
+    """Live readings as history rows: each city's means per UTC day before that of `as_of`.
+
+    Days for which the city already has a history row are left out, so adding the result again adds nothing.
+    """
+    usable = F.col("city_key").isNotNull() & (F.col("aqi") >= 0) & (F.col("pm25") >= 0) & (F.col("pm10") >= 0)
+    columns = ["aqi", "pm25", "pm10", "temperature", "humidity"]
+    readings = decoded.where(usable).select(
+        history_city_key(F.col("city")).alias("city"), utc_date(F.col("ts")).alias("obs_date"), *columns)
+    days = readings.where(F.col("city").isNotNull() & (F.col("obs_date") < utc_date(as_of))).groupBy("city", "obs_date").agg(
+        *[half_up_decimal(F.avg(F.col(c).try_cast(_EXACT)), 1).alias(c) for c in columns])
+    known = history.select(history_city_key(F.col("city")).alias("city"), "obs_date").distinct()
+    return days.join(known, ["city", "obs_date"], "left_anti").select(F.lit("live readings").alias("file_name"), *days.columns)
+
+
+def renewed_baselines(history: DataFrame, days: DataFrame) -> DataFrame:
+    """Baselines over history and new days together, with each city's previous mean AQI and its number of new days."""
+    previous = city_baselines(history).select("city_key", F.col("average_aqi").alias("previous_average_aqi"))
+    added = days.groupBy(F.col("city").alias("city_key")).agg(F.count(F.lit(1)).alias("days_added"))
+    renewed = city_baselines(history.unionByName(days)).join(previous, "city_key", "left").join(added, "city_key", "left")
+    return renewed.select("city_key", "city", "previous_average_aqi", *BASELINE_COLUMNS[2:],
+                          F.coalesce("days_added", F.lit(0)).alias("days_added"))
+
+
 def write_baselines(baselines: DataFrame, path: str) -> None:
     """Replace the stored baseline table (a rerun replaces, never appends)."""
     baselines.write.mode("overwrite").parquet(path)

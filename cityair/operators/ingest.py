@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cityair.functions.rounding import half_up
 from cityair.functions.scoring import rescale_provider_aqi
+from cityair.functions.text import city_key
 from cityair.sources.providers import flatten_pollution, flatten_secondary, flatten_weather, location_key
 from cityair.settings import DEFAULT, Settings
 
@@ -57,19 +58,20 @@ def unify_readings(weather_landed: DataFrame, pollution_landed: DataFrame) -> Da
     )
 
 
-def attach_secondary(readings: DataFrame, secondary: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Left as-of join: newest secondary fetch at the same location with 0 <= age < max age.
+def with_secondary(readings: DataFrame, secondary: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Every reading with the newest secondary fetch at its location with 0 <= age < max age, or nulls.
 
     Time is cut into buckets as long as the maximum age; each fetch is offered to its own
     bucket and the next, so a reading only meets fetches of its location from two
-    buckets, and the equi-join stays bounded however busy a location is.
+    buckets, and the equi-join stays bounded however busy a location is. Readings go through
+    the join whole, so that they are read once.
     """
     age_us = settings.secondary_max_age_seconds * 1_000_000
 
     def bucket(c):
         return F.floor(F.unix_micros(c) / F.lit(age_us)).cast("bigint")
 
-    probes = readings.select("poll_id", "ts", *location_key(F.col("req_lat"), F.col("req_lon"))).withColumn(
+    probes = readings.select("poll_id", "ts", F.struct(*readings.columns).alias("_r"), *location_key(F.col("req_lat"), F.col("req_lon"))).withColumn(
         "_b", bucket(F.col("ts")))
     offers = secondary.select(
         "fetch_id", "fetched_at", "lat_key", "lon_key", "pm25", "pm10",
@@ -79,11 +81,18 @@ def attach_secondary(readings: DataFrame, secondary: DataFrame, settings: Settin
             age >= 0, age < age_us]
     matched = probes.join(offers, cond, "left")
     best = matched.groupBy("poll_id").agg(
+        F.any_value("_r").alias("_r"),
         F.max_by(F.struct("fetch_id", "pm25", "pm10"), F.struct("fetched_at", "fetch_id")).alias("_m"))
-    return best.select("poll_id", F.col("_m.fetch_id").alias("fetch_id"),
+    return best.select("_r.*", F.col("_m.fetch_id").alias("fetch_id"),
                        F.col("_m.pm25").alias("open_aq_pm25"), F.col("_m.pm10").alias("open_aq_pm10"))
 
 
+def attach_secondary(readings: DataFrame, secondary: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per reading, the secondary measurement that `with_secondary` finds."""
+    return with_secondary(readings.select("poll_id", "ts", "req_lat", "req_lon"), secondary, settings).select(
+        "poll_id", "fetch_id", "open_aq_pm25", "open_aq_pm10")
+
+
 def signal_confidence_expr() -> F.Column:
     fields = ["aqi", "pm25", "pm10", "temperature", "humidity", "pressure", "wind_speed"]
     completeness = sum((F.col(c).isNotNull().cast("double") for c in fields), F.lit(0.0)) / F.lit(float(len(fields)))
@@ -121,19 +130,26 @@ def cross_validate_columns(df: DataFrame) -> DataFrame:
     return out.withColumn("validation_status", status).withColumn("data_confidence_score", conf)
 
 
-def ingest_provider_polls(weather_landed: DataFrame, pollution_landed: DataFrame, secondary_landed: DataFrame,
-                          settings: Settings = DEFAULT) -> DataFrame:
-    """Validated raw readings, one per poll with usable weather and pollution responses."""
+def validated_polls(weather_landed: DataFrame, pollution_landed: DataFrame, secondary_landed: DataFrame,
+                    settings: Settings = DEFAULT) -> DataFrame:
+    """Unified readings with their secondary values, deviation, status and confidence; each table is read once."""
     unified = unify_readings(weather_landed, pollution_landed)
-    sec = attach_secondary(unified, flatten_secondary(secondary_landed), settings)
-    merged = unified.join(sec, "poll_id", "left")
-    return cross_validate_columns(merged).select(*INGESTED_COLUMNS)
+    return cross_validate_columns(with_secondary(unified, flatten_secondary(secondary_landed), settings))
 
 
-def cross_validate(weather_landed: DataFrame, pollution_landed: DataFrame, secondary_landed: DataFrame,
-                   settings: Settings = DEFAULT) -> DataFrame:
-    unified = unify_readings(weather_landed, pollution_landed)
-    sec = attach_secondary(unified, flatten_secondary(secondary_landed), settings)
-    merged = unified.join(sec, "poll_id", "left")
-    return cross_validate_columns(merged).select("poll_id", "deviation_percent", "validation_status",
-                                                  "data_confidence_score")
+def source_agreement(validated: DataFrame) -> DataFrame:
+    """Per city, how far the secondary source is from the primary one over all its polls; blank cities are left out.
+
+    A bias is positive where the secondary source reads higher.
+    """
+    status = F.col("validation_status")
+    return validated.withColumn("city_key", city_key(F.col("city"))).where("city_key IS NOT NULL").groupBy("city_key").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count_if(status == "MATCH").alias("matches"),
+        F.count_if(status == "MINOR_DEVIATION").alias("minor_deviations"),
+        F.count_if(status == "MAJOR_DEVIATION").alias("major_deviations"),
+        F.count_if(status == "UNAVAILABLE").alias("unavailable"),
+        F.avg("deviation_percent").alias("mean_deviation_percent"),
+        F.avg(F.col("open_aq_pm25") - F.col("pm25")).alias("pm25_bias"),
+        F.avg(F.col("open_aq_pm10") - F.col("pm10")).alias("pm10_bias"),
+        F.avg("data_confidence_score").alias("mean_confidence"))

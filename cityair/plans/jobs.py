@@ -6,15 +6,19 @@ DataFrame and leaves execution to the caller (show, write, count, ...).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityair.functions import scoring as S
 from cityair.functions.timeparse import utc_timestamp
 from cityair.operators import alerts as A
+from cityair.operators import audit as AU
 from cityair.operators import baselines as B
 from cityair.operators import compare as C
 from cityair.operators import enrich as E
+from cityair.operators import episodes as EP
 from cityair.operators import geo as G
 from cityair.operators import ingest as I
 from cityair.operators import network as N
@@ -55,6 +59,18 @@ def build_city_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*B.BASELINE_COLUMNS)
 
 
+def renew_baselines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Adds the live readings' finished days to a stored history and replaces the baseline table."""
+    d = _data(spark, data_dir)
+    root = new_scratch(spark, "renewal")
+    d.clean_history.write.parquet(f"{root}/history")
+    history = spark.read.parquet(f"{root}/history")
+    days = save_table(B.finished_days(d.decoded, history, utc_timestamp(as_of)), "finished-days")
+    B.write_baselines(B.renewed_baselines(history, days), f"{root}/baselines")
+    days.write.mode("append").parquet(f"{root}/history")
+    return spark.read.parquet(f"{root}/baselines")
+
+
 def compare_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return B.compare_to_baseline(d.table("compare_requests"), d.baselines_for_join)
@@ -76,6 +92,19 @@ def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).decoded
 
 
+def audit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults of raw messages; unusable messages are also written to a quarantine table."""
+    raw = _data(spark, data_dir).table("raw_city_data")
+    faults = save_table(AU.audit_readings(raw), "faults")
+    AU.quarantined_messages(raw, faults).write.parquet(new_scratch(spark, "quarantine"))
+    return faults
+
+
+def find_outages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, silence_minutes: int = 60) -> DataFrame:
+    d = _data(spark, data_dir)
+    return AU.find_outages(d.decoded, d.registry, utc_timestamp(as_of), timedelta(minutes=float(silence_minutes)))
+
+
 def prepare_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.prepare_readings(_data(spark, data_dir).decoded).select(
         "msg_seq", "city_key", "ts", "aqi", "pm25", "pm25_scored", "validation_status", "data_confidence_score")
@@ -191,6 +220,11 @@ def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_log(spark, path, L.ALERT_LOG).select(*A.ALERT_COLUMNS)
 
 
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of unhealthy air per city, with the alerts they raised."""
+    return EP.pollution_episodes(_data(spark, data_dir).decided)
+
+
 def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.urgent_alerts(_data(spark, data_dir).alerts)
 
@@ -410,8 +444,13 @@ def signal_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
-    return I.cross_validate(d.table("weather_responses"), d.table("pollution_responses"), d.table("secondary_responses"))
+    return _data(spark, data_dir).validated_polls.select(
+        "poll_id", "deviation_percent", "validation_status", "data_confidence_score")
+
+
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the primary and secondary sources agree, city by city."""
+    return I.source_agreement(_data(spark, data_dir).validated_polls)
 
 
 def ingest_provider_polls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,10 +115,14 @@ class CityData:
         return self.decoded.filter(F.col("city_key").isNotNull()).select("city_key")
 
     # Provider polls.
+    @cached_property
+    def validated_polls(self) -> DataFrame:
+        return I.validated_polls(self.table("weather_responses"), self.table("pollution_responses"),
+                                 self.table("secondary_responses"), self.settings)
+
     @cached_property
     def ingested(self) -> DataFrame:
-        return I.ingest_provider_polls(self.table("weather_responses"), self.table("pollution_responses"),
-                                       self.table("secondary_responses"), self.settings)
+        return self.validated_polls.select(*I.INGESTED_COLUMNS)
 
     @cached_property
     def registry(self) -> DataFrame:

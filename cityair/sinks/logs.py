@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cityair.functions.timeparse import utc_date
 from cityair.settings import DEFAULT, Settings
+from cityair.sinks.scratch import save_table
 
 METRICS_LOG_COLUMNS = [
     "msg_seq", "city", "recorded_at", "recorded_date", "aqi", "pm25", "pm10", "temperature", "humidity",
@@ -61,6 +62,33 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(current_version(spark, path))
 
 
+def replace_rows(rows: DataFrame, path: str) -> None:
+    """Make `rows`, with recorded_date and batch_id, the log's new version; readers see the old or the new one."""
+    spark = rows.sparkSession
+    version = int(current_version(spark, path).rpartition("-")[2]) + 1
+    rows.write.partitionBy("recorded_date", "batch_id").parquet(f"{path}/rows-{version}")
+    spark.range(version, version + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def repair_metrics(spark: SparkSession, path: str, right: DataFrame) -> DataFrame:
+    """Correct trend and anomaly of stored readings to those in `right`, and return the rows that were wrong.
+
+    For a log whose writer took late readings as they came. Run it, like retention, between the writer's batches.
+    """
+    judged = ["aqi_trend", "anomaly"]
+    wrong = ~(F.col("stored_aqi_trend").eqNullSafe(F.col("aqi_trend")) & F.col("stored_anomaly").eqNullSafe(F.col("anomaly")))
+    stored = read_log(spark, path, f"{METRICS_LOG}, batch_id bigint")
+    corrections = save_table(
+        stored.select("msg_seq", "city", "recorded_at", *[F.col(c).alias(f"stored_{c}") for c in judged])
+        .join(right.select("msg_seq", *judged), "msg_seq").where(wrong)
+        .select("msg_seq", "city", "recorded_at", "stored_aqi_trend", "aqi_trend", "stored_anomaly", "anomaly"), "corrections")
+    if not corrections.isEmpty():
+        new = corrections.select("msg_seq", F.struct(*judged).alias("new"))
+        fixed = {c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)) for c in judged}
+        replace_rows(stored.join(new, "msg_seq", "left").withColumns(fixed).drop("new"), path)
+    return corrections
+
+
 def apply_retention(spark: SparkSession, logs: dict[str, str], as_of: Column, settings: Settings = DEFAULT) -> DataFrame:
     """Remove rows with recorded_at < as_of - retention from each named log; report removed and kept.
 
@@ -75,8 +103,6 @@ def apply_retention(spark: SparkSession, logs: dict[str, str], as_of: Column, se
         stored = spark.read.schema("recorded_at timestamp").parquet(source)
         removed, kept = stored.agg(F.count_if(expired), F.count_if(~expired)).first()
         if removed:
-            version = int(source.rpartition("-")[2]) + 1
-            spark.read.parquet(source).where(~expired).write.partitionBy("recorded_date", "batch_id").parquet(f"{path}/rows-{version}")
-            spark.range(version, version + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+            replace_rows(spark.read.parquet(source).where(~expired), path)
         reports.append((name, removed, kept))
     return spark.createDataFrame(reports, "log string, removed bigint, kept bigint")

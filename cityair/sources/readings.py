@@ -41,19 +41,20 @@ READING_WIRE_SCHEMA = T.StructType([T.StructField(w, t, True) for w, t, _ in REA
 READING_COLUMNS = [c for _, _, c in READING_FIELDS]
 
 
-def decode_readings(raw: DataFrame) -> DataFrame:
-    """One typed row per raw topic message (msg_seq, msg_value, arrived_at); repeats are kept.
+def decode_readings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One typed row per raw topic message (msg_seq, msg_value, arrived_at); repeats and columns named in `keep` are kept.
 
     Fields whose JSON value does not fit the declared type are null; a value that is not a
     JSON object leaves every field null. The reading time is the message's ISO instant,
     else its epoch milliseconds, else the arrival time.
     """
+    keep = keep or []
     parsed = raw.select(
-        "msg_seq", "arrived_at", "msg_value", F.from_json(json_object_text(F.col("msg_value")), READING_WIRE_SCHEMA).alias("r")
+        "msg_seq", "arrived_at", "msg_value", *keep, F.from_json(json_object_text(F.col("msg_value")), READING_WIRE_SCHEMA).alias("r")
     )
     fitting = {T.DoubleType(): lambda v, w: json_number(v), T.StringType(): lambda v, w: json_scalar_text(v, F.col("msg_value"), w)}
     fields = [fitting.get(t, lambda v, w: v)(F.col(f"r.{w}"), w).alias(c) for w, t, c in READING_FIELDS]
-    out = parsed.select("msg_seq", "arrived_at", *fields)
+    out = parsed.select("msg_seq", "arrived_at", *keep, *fields)
     return out.select(
         "msg_seq",
         "arrived_at",
@@ -62,4 +63,5 @@ def decode_readings(raw: DataFrame) -> DataFrame:
         "timestamp",
         parse_instant(F.col("timestamp"), F.col("arrived_at")).alias("ts"),
         *READING_COLUMNS[2:],
+        *keep,
     )
