@@ -20,6 +20,8 @@ SNAPSHOT_COLUMNS = [
     "aqi_deviation_percent", "rolling_aqi_average", "aqi_trend", "anomaly", "city_health_score", "risk_level",
     "primary_driver", "aqi_time_change_pct",
 ]
+#: Pieces that the cities moving in one direction are dealt to when they are paired.
+PAIR_PIECES = 32
 
 
 def latest_per_city(enriched: DataFrame, columns: list[str] | None = None, seq: str = "msg_seq") -> DataFrame:
@@ -107,7 +109,8 @@ def co_moving_pairs(enriched_full: DataFrame, settings: Settings = DEFAULT, seq:
     """Pairs of cities whose last-five-readings AQI change is large in the same direction.
 
     Each city contributes its delta from its latest reading (one row per city); the pairs
-    are an equi-join on direction, so only cities moving the same way meet.
+    are an equi-join on direction, so only cities moving the same way meet. First cities are dealt
+    to pieces and second ones copied to each, which spreads the two directions over many tasks.
     """
     last = enriched_full.groupBy("city_key").agg(
         F.max_by(F.col("co_moving_delta"), F.struct("ts", seq)).alias("delta"))
@@ -116,9 +119,11 @@ def co_moving_pairs(enriched_full: DataFrame, settings: Settings = DEFAULT, seq:
         "direction",
         F.when(F.col("delta") > th, F.lit("BOTH_RISING")).when(F.col("delta") < -th, F.lit("BOTH_FALLING")),
     ).filter(F.col("direction").isNotNull())
-    a = movers.select(F.col("city_key").alias("city1"), F.col("delta").alias("delta1"), "direction")
-    b = movers.select(F.col("city_key").alias("city2"), F.col("delta").alias("delta2"), "direction")
-    pairs = a.join(b, "direction").filter(F.col("city1") < F.col("city2"))
+    piece = F.pmod(F.xxhash64("city_key"), F.lit(PAIR_PIECES)).cast("int").alias("piece")
+    a = movers.select(F.col("city_key").alias("city1"), F.col("delta").alias("delta1"), "direction", piece)
+    b = movers.select(F.col("city_key").alias("city2"), F.col("delta").alias("delta2"), "direction",
+                      F.explode(F.sequence(F.lit(0), F.lit(PAIR_PIECES - 1))).alias("piece"))
+    pairs = a.join(b, ["direction", "piece"]).filter(F.col("city1") < F.col("city2"))
     return pairs.select("city1", "city2", "direction", F.col("delta1").cast("int"), F.col("delta2").cast("int"))
 
 

@@ -16,6 +16,9 @@ from cityair.settings import DEFAULT, Settings
 RANGE_HOURS = {"1h": 1, "6h": 6, "12h": 12, "24h": 24, "48h": 48, "7d": 168}
 DEFAULT_RANGE_HOURS = 6
 
+#: Pieces that the cities are dealt to for search terms that match all of them.
+BLANK_PIECES = 32
+
 
 def condition_bands(enriched: DataFrame) -> DataFrame:
     return enriched.select("msg_seq", "city_key", S.aqi_band(F.col("aqi")).alias("aqi_band"),
@@ -83,7 +86,8 @@ def search_cities(terms: DataFrame, city_keys: DataFrame) -> DataFrame:
 
     Every city key is expanded into its distinct substrings (plus the empty string);
     a lower-cased term matches a city exactly when it equals one of them. A blank term
-    is mapped to the empty string and so matches every city.
+    is mapped to the empty string and so matches every city: these are dealt to pieces, and each
+    blank term is copied to all of them, so that no task gets every city and blank term.
     """
     k = F.col("city_key")
     n = F.length(k)
@@ -91,11 +95,13 @@ def search_cities(terms: DataFrame, city_keys: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
         lambda i: F.transform(F.sequence(i, F.greatest(n, i)), lambda j: F.substring(k, i, j - i + 1)),
     ))
+    piece = F.when(F.col("_sub") == "", F.pmod(F.xxhash64("city_key"), F.lit(BLANK_PIECES)).cast("int")).otherwise(0)
     index = city_keys.select("city_key").distinct().select(
-        "city_key", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), subs))).alias("_sub"))
+        "city_key", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), subs))).alias("_sub")).withColumn("_piece", piece)
     blank = F.col("term").isNull() | (F.regexp_replace(F.col("term"), r"\s+", "") == "")
-    probes = terms.select("term_id", F.when(blank, F.lit("")).otherwise(F.lower(F.col("term"))).alias("_sub"))
-    return probes.join(index, "_sub").select("term_id", "city_key")
+    probes = terms.select("term_id", F.when(blank, F.lit("")).otherwise(F.lower(F.col("term"))).alias("_sub")).withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), F.when(F.col("_sub") == "", BLANK_PIECES - 1).otherwise(0))))
+    return probes.join(index, ["_sub", "_piece"]).select("term_id", "city_key")
 
 
 def city_daily_rollup(metrics_log: DataFrame) -> DataFrame:
