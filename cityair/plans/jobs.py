@@ -27,6 +27,7 @@ from cityair.plans.pipeline import CityData
 from cityair.sinks.scratch import new_scratch, save_table
 from cityair.sinks import logs as L
 from cityair.sinks import topics as TP
+from cityair.sources import history as H
 from cityair.sources import providers as P
 
 # Default "now" of the stored-log views and of retention.
@@ -43,6 +44,12 @@ def read_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).history_cells
 
 
+def baselines_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City baselines straight from a folder of history CSV files, each with its own header."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(data_dir).select("path")
+    return B.city_baselines(H.clean_history(H.read_history_csv(spark, [f.path for f in files.collect()])))
+
+
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).clean_history
 

@@ -2,6 +2,7 @@
 
 
 from cityair.operators.baselines import baseline_lookup, city_baselines, compare_to_baseline, normalize_cities
+from cityair.plans import jobs
 from cityair.sources.history import clean_history, read_history_csv, resolve_history_cells
 
 CELLS = "file_name string, city string, location string, obs_date string, aqi string, pm2_5 string, pm25 string, pm10 string, temperature string, temp string, humidity string"
@@ -96,3 +97,11 @@ def test_missing_history_path_is_an_error(spark, tmp_path):
 
     with pytest.raises(Exception):
         read_history_csv(spark, [str(tmp_path / "absent.csv")])
+
+
+def test_baselines_from_a_folder_of_csv_files(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("City,Date,AQI,PM2.5,PM10\nOslo,2026-01-01,40,4,8\n")
+    (tmp_path / "two.csv").write_text("date,location,pm25,aqi,pm10\n2026-01-02,\"oslo, Norway\",6,NA,9\n2026-01-03,OSLO,6,61,9\n")
+    (tmp_path / "notes.txt").write_text("not a history file")
+    [row] = jobs.baselines_from_csv(spark, str(tmp_path)).collect()
+    assert (row["city_key"], row["average_aqi"], row["average_pm25"], row["record_count"]) == ("oslo", 50.5, 5.0, 2)
