@@ -34,6 +34,13 @@ def _field(wire: str, kind: str) -> str:
 
 _ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
 
+#: The reading time that a message's own timestamp gives; null if it gives none.
+_INSTANT = (
+    f"CASE WHEN regexp_matches(timestamp, '{_ISO}') THEN timezone('UTC', TRY_CAST(regexp_replace(timestamp, "
+    r"'^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-])', '\1:00\2') AS TIMESTAMPTZ)) "
+    r"WHEN regexp_matches(timestamp, '^\d+$') THEN make_timestamp(TRY_CAST(timestamp AS BIGINT) * 1000) END"
+)
+
 DECODED_CTE = (
     "valid AS (SELECT msg_seq, timezone('UTC', arrived_at) AS arrived_at, "
     "CASE WHEN json_valid(msg_value) THEN msg_value END AS msg_value FROM raw_city_data),\n"
@@ -43,10 +50,7 @@ DECODED_CTE = (
     + " FROM msgs),\n"
     "decoded AS (SELECT msg_seq, arrived_at, city, "
     r"NULLIF(lower(regexp_replace(city, '^\s+|\s+$', '', 'g')), '') AS city_key, timestamp, "
-    f"CASE WHEN regexp_matches(timestamp, '{_ISO}') THEN timezone('UTC', TRY_CAST(regexp_replace(timestamp, "
-    r"'^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-])', '\1:00\2') AS TIMESTAMPTZ)) "
-    r"WHEN regexp_matches(timestamp, '^\d+$') THEN make_timestamp(TRY_CAST(timestamp AS BIGINT) * 1000) "
-    "ELSE arrived_at END AS ts, "
+    f"COALESCE({_INSTANT}, arrived_at) AS ts, "
     + ", ".join(c for _, _, c in _FIELDS[2:])
     + " FROM fields)"
 )
@@ -282,7 +286,31 @@ FLATTEN_WEATHER = _with(
     "make_timestamp(" + _typed("$.dt", "l") + " * 1000000) AS provider_time FROM valid WHERE b IS NOT NULL")
 
 # Query name -> reference SQL.
+AUDIT_READINGS = _with(
+    DECODED_CTE,
+    "checked AS (SELECT d.*, m.ok, " + _INSTANT + " AS own_time, r.msg_value IS NOT NULL AND r.msg_seq > min(r.msg_seq) "
+    "OVER (PARTITION BY r.msg_key, r.msg_value) AS again FROM decoded d JOIN msgs m USING (msg_seq) JOIN raw_city_data r USING (msg_seq))",
+    "faults AS (SELECT msg_seq, city_key, unnest([CASE WHEN NOT ok THEN 'UNREADABLE' END, CASE WHEN again THEN 'REPEATED' END, "
+    "CASE WHEN ok AND city_key IS NULL THEN 'NO_CITY' END, CASE WHEN ok AND own_time IS NULL THEN 'NO_TIME' END, "
+    "CASE WHEN ok AND (aqi + pm25 + pm10 + temperature + humidity + pressure + wind_speed) IS NULL THEN 'INCOMPLETE' END, "
+    "CASE WHEN aqi < 0 OR aqi > 500 THEN 'AQI_RANGE' END, CASE WHEN pm10 > 0 AND pm25 > 1.1::DOUBLE * pm10 THEN 'PM_RATIO' END, "
+    "CASE WHEN temperature < -40 OR temperature > 55 THEN 'TEMPERATURE_RANGE' END, "
+    "CASE WHEN humidity < 0 OR humidity > 100 THEN 'HUMIDITY_RANGE' END]) AS fault FROM checked)") + (
+    "SELECT msg_seq, fault, city_key, city_key IS NULL AS quarantined FROM faults WHERE fault IS NOT NULL")
+
+FIND_OUTAGES = _with(
+    DECODED_CTE, "reg AS (" + VALID_REGISTRY + ")",
+    "seen AS (SELECT city_key, ts, lead(ts) OVER (PARTITION BY city_key ORDER BY ts) AS following FROM decoded "
+    "WHERE city_key IS NOT NULL AND ts <= TIMESTAMP '2026-03-23')",
+    "silences AS (SELECT *, epoch_us(COALESCE(following, TIMESTAMP '2026-03-23')) - epoch_us(ts) AS us FROM seen)") + (
+    "SELECT city_key, CASE WHEN following IS NULL THEN 'SILENT' ELSE 'GAP' END AS state, ts AS started_at, following AS ended_at, "
+    "us // 1000000 AS silent_seconds FROM silences WHERE us > 3600000000 "
+    "UNION ALL SELECT DISTINCT city_key, 'NEVER', NULL::TIMESTAMP, NULL::TIMESTAMP, NULL::BIGINT FROM reg "
+    "WHERE city_key NOT IN (SELECT city_key FROM seen)")
+
 REFERENCE_SQL = {
+    "audit_readings": AUDIT_READINGS,
+    "find_outages": FIND_OUTAGES,
     "decode_readings": DECODE_READINGS,
     "prepare_readings": PREPARE_READINGS,
     "clean_history": CLEAN_HISTORY,
