@@ -124,7 +124,8 @@ def baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stats(spark, data_dir) -> DataFrame:
-    return E.rolling_statistics(E.prepare_readings(_data(spark, data_dir).decoded))
+    d = _data(spark, data_dir)
+    return E.rolling_statistics(E.prepare_readings(d.readings), d.settings, sizes=d.bucket_sizes)
 
 
 def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ class CityData:
     def decoded(self) -> DataFrame:
         return decode_readings(self.table("raw_city_data"))
 
+    @cached_property
+    def readings(self) -> DataFrame:
+        """Decoded readings as a stored table, for windows, which read them more than once: JSON is decoded once."""
+        return save_table(self.decoded, "readings")
+
     @cached_property
     def bucket_sizes(self) -> DataFrame:
         """Per-city bucket lengths estimated from raw message keys and arrival times.
@@ -74,7 +79,7 @@ class CityData:
 
     @cached_property
     def enriched_full(self) -> DataFrame:
-        return E.enrich_full(self.decoded, self.baselines_for_join, self.settings, sizes=self.bucket_sizes)
+        return E.enrich_full(self.readings, self.baselines_for_join, self.settings, sizes=self.bucket_sizes)
 
     @cached_property
     def enriched(self) -> DataFrame:
