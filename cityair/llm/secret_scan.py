@@ -9,7 +9,6 @@ knows which stretch of the text it came from, so all finds are spans of the text
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -29,11 +28,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 MIN_VALUE, MIN_ACCESS = 12, 18
 
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}")
-#: The shortest find has 16 characters, which take 22 in base64.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}")
+ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[nrt]")
+BREAKS = {"n": "\n", "r": "\r", "t": "\t"}
+#: Digits of base64 over one or more lines. The shortest find has 16 characters, which take 22 digits.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?=(?:[A-Za-z0-9+/_-](?:\r?\n[ \t]*)?){22})[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+")
+STANDARD = bytes.maketrans(b"-_", b"+/")
+#: Text in UTF-8 without control characters, and what each find has at least.
+READABLE = re.compile(rb"(?:[\t-\r -~]++|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})++")
+LEAST = re.compile(rb"[\t-\r -~]{16}")
 #: An inflated layer is searched in blocks of so many bytes, each with the end of the one before.
 BLOCK_BYTES, OVERLAP_BYTES = 8_000_000, 100_000
+#: Bytes of a compressed stream that are read at once.
+STEP_BYTES = 4096
 
 
 @dataclass
@@ -59,6 +65,8 @@ def unescaped(escape: str) -> str:
         return bytes.fromhex(escape.replace("%", "")).decode("utf-8", "replace")
     if escape[1] == "u":  # pairs of surrogates make one character
         return b"".join(bytes.fromhex(u) for u in escape.split("\\u")[1:]).decode("utf-16-be", "replace")
+    if escape[1] in BREAKS:
+        return BREAKS[escape[1]]
     code = int(escape[2:], 16)
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
@@ -82,45 +90,78 @@ def without_escapes(layer: Layer) -> Layer | None:
     return Layer("".join([*text, layer.text[at:]]), np.concatenate([*starts, first[at:]]), np.concatenate([*ends, last[at:]]))
 
 
-def inflated(data: bytes) -> Iterator[bytes]:
-    """Blocks of a gzip or zlib stream's content, as far as it can be read; none for other data."""
-    stream, kept = zlib.decompressobj(47), b""
-    try:
-        while data and not stream.eof:
-            block = stream.decompress(data, BLOCK_BYTES)
-            data = stream.unconsumed_tail
-            if block:
-                yield kept + block
-                kept = block[-OVERLAP_BYTES:]
-    except zlib.error:
+def inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """Blocks of a gzip or zlib stream's content, as far as it can be read, and how many bytes the stream takes at most."""
+    # Streams start with a gzip mark or a zlib header, whose two bytes are a multiple of 31.
+    if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or (data[0] * 256 + data[1]) % 31):
         return
+    stream, content, at, step = zlib.decompressobj(47), bytearray(), 0, STEP_BYTES
+    while at < len(data) and not stream.eof:
+        before = stream.copy()
+        try:
+            content += stream.decompress(data[at: at + step])
+        except zlib.error:
+            if step == 1:
+                break
+            stream, step = before, 1  # read on up to the very byte that is wrong
+            continue
+        at = min(at + step, len(data))
+        if len(content) >= BLOCK_BYTES:
+            yield bytes(content), len(data)
+            del content[:-OVERLAP_BYTES]
+    if content:
+        yield bytes(content), at - len(stream.unused_data)
 
 
-def readable(data: bytes) -> str | None:
-    """The data as text, unless it holds control characters or isn't UTF-8."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) is None else None
+def readable(data: bytes) -> Iterator[tuple[int, int, str]]:
+    """(start, end, text) of the stretches of text in the data that are long enough for a find, with one character for each byte, as finds are ASCII."""
+    if LEAST.search(data):
+        yield from ((*m.span(), m[0].decode("latin-1")) for m in READABLE.finditer(data) if LEAST.search(m[0]))
+
+
+def decoded(layer: Layer, digits: re.Match) -> Iterator[Layer]:
+    """Layers of text and compressed text in a stretch of base64.
+
+    Words before or behind the base64 can look like digits of it. So it may start at each part of the stretch, and
+    is decoded from every place in a group of four where a part starts; wrong places give no text.
+    """
+    raw = np.frombuffer(digits[0].encode(), np.uint8)
+    at = np.flatnonzero(raw > 32)
+    body = raw[at].tobytes().translate(STANDARD)
+    starts = np.append(0, np.flatnonzero(np.diff(at) > 1) + 1)
+    stops = np.append(starts[1:], len(body))
+    at += digits.start()
+
+    def first(digit: int) -> int:
+        return int(layer.starts[int(at[digit])])
+
+    def last(digit: int) -> int:
+        return int(layer.ends[int(at[digit - 1])])
+
+    for phase in np.unique(starts % 4).tolist():
+        own = starts[starts % 4 == phase]
+        data = binascii.a2b_base64(body[phase: len(body) - ((len(body) - phase) % 4 == 1)] + b"==")
+        for start in own.tolist():
+            for block, used in inflated(memoryview(data)[start // 4 * 3:]):
+                text = block.decode("utf-8", "replace")
+                stop = stops[np.searchsorted(stops, start - (-used * 4 // 3))]
+                yield Layer(text, np.full(len(text), first(start)), np.full(len(text), last(stop)))
+        for a, b, text in readable(data):
+            # Text from the first start on belongs to it; what stands before may be a word that happens to be readable. So at the end.
+            begin, end = phase + a * 4 // 3, phase - (-b * 4 // 3)
+            start = own[min(np.searchsorted(own, begin), len(own) - 1)]
+            stop = stops[max(np.searchsorted(stops, end, "right") - 1, 0)]
+            place = phase + np.arange(a, b) * 4 // 3
+            yield Layer(text, np.where(place < start, first(starts[np.searchsorted(starts, begin, "right") - 1]), first(start)),
+                        np.where(place >= stop, last(stops[np.searchsorted(stops, end)]), last(stop)))
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
     """The layers directly below this one."""
     if plain := without_escapes(layer):
         yield plain
-    for m in BASE64.finditer(layer.text):
-        body = m[0].replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "==")
-        except binascii.Error:
-            continue
-        start, end = int(layer.starts[m.start()]), int(layer.ends[m.end() - 1])
-        plain = readable(data)
-        # Streams start with a gzip mark or a zlib header, whose two bytes are a multiple of 31.
-        packed = data[:2] == b"\x1f\x8b" or data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0
-        for text in [plain] if plain else (block.decode("utf-8", "replace") for block in inflated(data)) if packed else ():
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+    for digits in BASE64.finditer(layer.text):
+        yield from decoded(layer, digits)
 
 
 def secret_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:

@@ -52,6 +52,25 @@ def test_nested_encodings_map_to_the_text():
     assert (quote(quote(SECRET, safe=""), safe="")[:-5], 0) in kinds(quote(quote(SECRET, safe=""), safe=""))
 
 
+def test_base64_runs_on_over_lines():
+    rng = random.Random(4)
+    noise = " ".join(f"{rng.random():.9f}" for _ in range(40))
+    for data in (f"{noise} {SECRET} {noise}".encode(), f"é {'x' * 38} {SECRET}".encode()):
+        for packed in (data, gzip.compress(data, mtime=0), zlib.compress(data)):
+            lines = base64.encodebytes(packed).decode().rstrip("=\n")
+            for blob in (lines, lines.replace("\n", "\r\n"), lines.replace("\n", "\n    "), lines.replace("\n", "\\n"), lines.replace("\n", "%0A")):
+                for before, after in (("see ", " there"), ("the key is\n", ""), ("then\n", "\n\nRegards")):
+                    assert (blob, 0) in kinds(before + blob + after)
+
+
+def test_neighbouring_lines_are_read_on_their_own_too():
+    for n in range(3):
+        one, two = (base64.b64encode(f(f"{' ' * n}{secret} .".encode())).decode().rstrip("=") for f, secret in ((gzip.compress, SECRET), (bytes, KEY)))
+        for lines in ((one, two), (two, one), (one[:-12], two), ("word", one, two, "Regards")):
+            found = secret_spans("\n".join(lines))[1]
+            assert {kind for *_, kind in found} == {0, 1}
+
+
 def test_layers_that_repeat_or_are_cut_end():
     blob = base64.b64encode(gzip.compress(SECRET.encode() * 50)).decode()
     assert secret_spans(blob[: len(blob) - 12])[1]
