@@ -33,6 +33,8 @@ BREAKS = {"n": "\n", "r": "\r", "t": "\t"}
 #: Digits of base64 over one or more lines. The shortest find has 16 characters, which take 22 digits.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?=(?:[A-Za-z0-9+/_-](?:\r?\n[ \t]*)?){22})[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+")
 STANDARD = bytes.maketrans(b"-_", b"+/")
+#: Digits that also join words, as in paths and names.
+JOINING = np.frombuffer(b"+/-_", np.uint8)
 #: Text in UTF-8 without control characters, and what each find has at least.
 READABLE = re.compile(rb"(?:[\t-\r -~]++|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})++")
 LEAST = re.compile(rb"[\t-\r -~]{16}")
@@ -122,14 +124,16 @@ def readable(data: bytes) -> Iterator[tuple[int, int, str]]:
 def decoded(layer: Layer, digits: re.Match) -> Iterator[Layer]:
     """Layers of text and compressed text in a stretch of base64.
 
-    Words before or behind the base64 can look like digits of it. So it may start at each part of the stretch, and
-    is decoded from every place in a group of four where a part starts; wrong places give no text.
+    Words before or behind the base64 can look like digits of it. So it may start at each line and behind each sign
+    that also joins words, and is decoded from every place in a group of four where one of these is; wrong places give no text.
     """
     raw = np.frombuffer(digits[0].encode(), np.uint8)
     at = np.flatnonzero(raw > 32)
     body = raw[at].tobytes().translate(STANDARD)
-    starts = np.append(0, np.flatnonzero(np.diff(at) > 1) + 1)
-    stops = np.append(starts[1:], len(body))
+    lines = np.flatnonzero(np.diff(at) > 1) + 1
+    signs = np.flatnonzero(np.isin(raw[at], JOINING))
+    starts = np.unique(np.concatenate([[0], lines, signs[signs < len(body) - 1] + 1]))
+    stops = np.unique(np.concatenate([lines, signs[signs > 0], [len(body)]]))
     at += digits.start()
 
     def first(digit: int) -> int:

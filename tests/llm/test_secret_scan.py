@@ -63,6 +63,14 @@ def test_base64_runs_on_over_lines():
                     assert (blob, 0) in kinds(before + blob + after)
 
 
+def test_base64_behind_a_path_or_prefix():
+    for data in (f"see {SECRET} now".encode(), f"{SECRET} ???>>>".encode(), gzip.compress(SECRET.encode(), mtime=0), zlib.compress(SECRET.encode())):
+        for encode in (base64.b64encode, base64.urlsafe_b64encode):
+            blob = encode(data).decode().rstrip("=")
+            for prefix in ("https://x.test/open/", "https://x.test/a/bc/def/", "key_", "my-key-", "a_b_", "q=one+"):
+                assert (blob, 0) in kinds(f"{prefix}{blob} after")
+
+
 def test_neighbouring_lines_are_read_on_their_own_too():
     for n in range(3):
         one, two = (base64.b64encode(f(f"{' ' * n}{secret} .".encode())).decode().rstrip("=") for f, secret in ((gzip.compress, SECRET), (bytes, KEY)))
