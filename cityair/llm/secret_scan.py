@@ -1,8 +1,8 @@
 """Secrets in texts, also below layers of URL, Unicode, base64 and gzip or zlib encoding.
 
 A worklist starts with the text itself. Each layer is searched with the same patterns, then
-unwrapped: escapes are decoded in place, and each stretch of base64 that holds text or
-compressed text becomes a layer of its own. This goes on until no layer gives a new one. A layer
+unwrapped: escapes are decoded in place, and text and compressed text in base64 or escaped
+bytes become layers of their own, also between bytes that are no text. This goes on until no layer gives a new one. A layer
 seen before is skipped, so encodings that contain themselves end. Every character of a layer
 knows which stretch of the text it came from, so all finds are spans of the text.
 """
@@ -38,6 +38,14 @@ JOINING = np.frombuffer(b"+/-_", np.uint8)
 #: Text in UTF-8 without control characters, and what each find has at least.
 READABLE = re.compile(rb"(?:[\t-\r -~]++|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})++")
 LEAST = re.compile(rb"[\t-\r -~]{16}")
+#: Text in UTF-16 of either byte order, where every other byte is zero, in bytes with its mark and in layers.
+WIDE_BYTES = re.compile(rb"(?:\xff\xfe|\xfe\xff)?\0?(?:[\t-\r -~]\0){15,}+[\t-\r -~]?")
+WIDE = re.compile(r"(?:[\t-\r -~]\0){15,}+[\t-\r -~]?")
+#: How compressed streams start, as escapes and as bytes; a line that may hold one; and the bytes that it stands for.
+ESCAPED_STREAM = re.compile(r"(?:%|\\x)1f(?:%|\\x)8b|(?:x|(?:%|\\x)78)(?:\^|(?:%|\\x)(?:01|5e|9c|da))", re.IGNORECASE)
+STREAM = re.compile(rb"\x1f\x8b|x[\x01\x5e\x9c\xda]")
+PRINTED = re.compile(r"[ -~]+")
+PRINTED_BYTE = re.compile(r"(?:%|\\x)([0-9A-Fa-f]{2})|\\([nrt\\'\"])|[ -~]")
 #: An inflated layer is searched in blocks of so many bytes, each with the end of the one before.
 BLOCK_BYTES, OVERLAP_BYTES = 8_000_000, 100_000
 #: Bytes of a compressed stream that are read at once.
@@ -117,6 +125,8 @@ def inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
 
 def readable(data: bytes) -> Iterator[tuple[int, int, str]]:
     """(start, end, text) of the stretches of text in the data that are long enough for a find, with one character for each byte, as finds are ASCII."""
+    if b"\0" in data:
+        yield from ((*m.span(), m[0].decode("latin-1")) for m in WIDE_BYTES.finditer(data))
     if LEAST.search(data):
         yield from ((*m.span(), m[0].decode("latin-1")) for m in READABLE.finditer(data) if LEAST.search(m[0]))
 
@@ -160,10 +170,31 @@ def decoded(layer: Layer, digits: re.Match) -> Iterator[Layer]:
                         np.where(place >= stop, last(stops[np.searchsorted(stops, end)]), last(stop)))
 
 
+def escaped_streams(layer: Layer) -> Iterator[Layer]:
+    """Layers of compressed text whose bytes are written as escapes and printable characters."""
+    if not ESCAPED_STREAM.search(layer.text):
+        return
+    for line in PRINTED.finditer(layer.text):
+        if not ESCAPED_STREAM.search(line[0]):
+            continue
+        signs = list(PRINTED_BYTE.finditer(layer.text, *line.span()))
+        data = bytes(int(m[1], 16) if m[1] else ord(BREAKS.get(m[2], m[2]) if m[2] else m[0]) for m in signs)
+        for m in STREAM.finditer(data):
+            for block, used in inflated(memoryview(data)[m.start():]):
+                text = block.decode("utf-8", "replace")
+                start, end = layer.starts[signs[m.start()].start()], layer.ends[signs[m.start() + used - 1].end() - 1]
+                yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+
+
 def unwrapped(layer: Layer) -> Iterator[Layer]:
     """The layers directly below this one."""
     if plain := without_escapes(layer):
         yield plain
+        yield from escaped_streams(layer)
+    if "\0" in layer.text:
+        for m in WIDE.finditer(layer.text):
+            every = slice(*m.span(), 2)
+            yield Layer(layer.text[every], layer.starts[every], layer.ends[every])
     for digits in BASE64.finditer(layer.text):
         yield from decoded(layer, digits)
 

@@ -71,6 +71,21 @@ def test_base64_behind_a_path_or_prefix():
                 assert (blob, 0) in kinds(f"{prefix}{blob} after")
 
 
+def test_text_between_other_bytes_and_in_utf16():
+    binary = bytes(range(256))
+    for data in (f"\x1b[32m{SECRET}\x1b[0m".encode(), binary + SECRET.encode() + binary, SECRET.encode("utf-16"), SECRET.encode("utf-16-le"), SECRET.encode("utf-16-be")):
+        for packed in (data, gzip.compress(data, mtime=0)):
+            assert {k for _, k in kinds(f"run {base64.b64encode(packed).decode()} now")} == {0}
+    blob = base64.b64encode(SECRET.encode("utf-16-le")).decode().rstrip("=")
+    assert kinds(f"powershell -enc {blob} now") == [(blob, 0)]
+
+
+def test_compressed_data_in_escapes():
+    for packed in (gzip.compress(SECRET.encode(), mtime=0), *(zlib.compress(SECRET.encode(), level) for level in (1, 3, 6, 9))):
+        for escaped in (quote(packed), "".join(f"%{b:02x}" for b in packed), "".join(f"\\x{b:02X}" for b in packed), repr(packed)[2:-1]):
+            assert (escaped, 0) in kinds(f"é data = b'{escaped}' end")
+
+
 def test_neighbouring_lines_are_read_on_their_own_too():
     for n in range(3):
         one, two = (base64.b64encode(f(f"{' ' * n}{secret} .".encode())).decode().rstrip("=") for f, secret in ((gzip.compress, SECRET), (bytes, KEY)))
