@@ -4,7 +4,8 @@ The index holds postings (term, document, position) of training words. For every
 `size` consecutive benchmark words the two terms rarest in the collection are looked up, and
 their lists are intersected after each is shifted by the term's place in the item. A place
 where both lists agree is an alignment of the item with the document, and its words are then
-compared one by one. Lists that agree up to a few words give proximity matches.
+compared one by one. Lists that agree up to a few words give proximity matches, if the
+window's other words lie as near to their places.
 
 Only lists of those rarest terms are ever read, so only they are stored: one pass counts the
 benchmark's terms in the collection, a second one writes the lists.
@@ -155,13 +156,23 @@ def matched_words(words: list[bytes], item: list[bytes], shift: int, size: int)
     return covered
 
 
+def lies_near(words: list[bytes], item: list[bytes], shift: int, size: int, slop: int) -> bool:
+    """Whether all words of a window of the item lie within `slop` words of their places, the item starting at `shift`."""
+    size, run = min(size, len(item)), 0
+    for place, word in enumerate(item, shift):
+        run = run + 1 if word in words[max(0, place - slop): max(0, place + slop + 1)] else 0
+        if run == size:
+            return True
+    return False
+
+
 def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
                   item_text_column: str = "text", size: int = WINDOW_WORDS, slop: int = SLOP_WORDS) -> DataFrame:
     """One row per document: its id, `n_words`, `n_hit`, `items` and `near_items`.
 
     `n_hit` counts words inside any occurrence of `size` consecutive words of an item, or of a whole
     shorter item; `items` are the ids (as strings, sorted) of items that occur so, `near_items` of those
-    of which only two neighbouring rare terms lie within `slop` words of their places. Null and empty texts have no
+    of which all words of such a window only lie within `slop` words of their places. Null and empty texts have no
     words and match nothing. Items repeated under one id count once, and items without an id add
     to `n_hit` alone. Other columns are ignored; an empty table gives an empty result.
     """
@@ -182,9 +193,13 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
                 words = words_of(text)
                 hit, exact, near = set(), set(), set()
                 for match in found or ():
-                    covered = matched_words(words, words_of(match["item_text"].encode()), match["shift"], size) if match["gap"] == 0 else ()
+                    item = words_of(match["item_text"].encode())
+                    covered = matched_words(words, item, match["shift"], size) if match["gap"] == 0 else ()
                     hit.update(covered)
-                    (exact if covered else near).add(match["item_id"])
+                    if covered:
+                        exact.add(match["item_id"])
+                    elif lies_near(words, item, match["shift"], size, slop):
+                        near.add(match["item_id"])
                 rows.append((len(words), len(hit), sorted(exact - {None}), sorted(near - exact - {None})))
             n_words, n_hit, exact, near = zip(*rows) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(exact, pa.list_(pa.string())), pa.array(near, pa.list_(pa.string()))],

@@ -55,3 +55,11 @@ def test_near_matches_and_empty_tables(spark):
     assert sorted((r["doc_id"], r["items"], r["near_items"]) for r in near) == [(1, [], ["8"]), (2, [], [])]
     assert contamination(docs.limit(0), bench).count() == 0
     assert {r["n_hit"] for r in contamination(docs, bench.limit(0)).collect()} == {0}
+
+
+def test_near_matches_need_all_words_of_a_window(spark):
+    texts = ["alpha or or delta", "alpha or delta", "beta gamma beta gamma beta gamma beta", "so alpha beta or gamma delta", "alpha gamma beta delta"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "alpha beta gamma delta")], "item_id long, text string")
+    near = {r["doc_id"]: r["near_items"] for r in contamination(docs, bench, size=4, slop=1).collect()}
+    assert near == {0: [], 1: [], 2: [], 3: ["7"], 4: ["7"]}
