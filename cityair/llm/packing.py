@@ -95,26 +95,37 @@ def tokenizer(path: str) -> WordTokenizer:
 
 
 def tokenizing(tokenizer_path: str):
-    """Tasks that turn (id, text) rows into (id, tokens, prompt) rows."""
+    """Tasks that turn (id, text) or (id, text, prompt) rows into (id, tokens, prompt) rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in small_batches(batches):
             texts = text_bytes(batch.column(1))
+            prompts = [b""] * len(texts)
+            if batch.num_columns > 2:
+                given = text_bytes(batch.column(2))
+                prompts = [t for part in chunks(given, TEXT_BYTES) for t in tokenizer(tokenizer_path)(given[part])]
             for part in chunks(texts, TEXT_BYTES):
-                tokens = [t + end for t in tokenizer(tokenizer_path)(texts[part])]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part.start:part.stop], pa.array(tokens, pa.binary()), pa.array([0] * len(tokens), pa.int64())], ["id", "tokens", "prompt"])
+                tokens = [p + t + end for p, t in zip(prompts[part], tokenizer(tokenizer_path)(texts[part]))]
+                lengths = [len(p) // 4 for p in prompts[part]]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part.start:part.stop], pa.array(tokens, pa.binary()), pa.array(lengths, pa.int64())], ["id", "tokens", "prompt"])
 
     return run
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, tokens, prompt): token ids of each whole text and END_OF_DOCUMENT, in 4 bytes each.
+def examples_of(docs: DataFrame, id_column: str, text_column: str, prompt_column: str | None) -> DataFrame:
+    """(id, text) rows, with the prompt if there is a column for it."""
+    prompt = [F.col(prompt_column).alias("prompt")] if prompt_column else []
+    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *prompt)
 
-    `prompt` counts leading tokens that bear no loss, here none. Null texts count as empty. The file
+
+def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", prompt_column: str | None = None) -> DataFrame:
+    """(id, tokens, prompt): token ids of each prompt, if there are any, of the whole text and END_OF_DOCUMENT, in 4 bytes each.
+
+    `prompt` counts the prompt's tokens, which bear no loss. Null texts and prompts count as empty. The file
     must lie at the same path on every executor.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    docs = examples_of(docs, id_column, text_column, prompt_column)
     return docs.mapInArrow(tokenizing(tokenizer_path), f"id {docs.schema['id'].dataType.simpleString()}, tokens binary, prompt long")
 
 
@@ -227,9 +238,10 @@ def pack(examples: DataFrame, limits: Limits = Limits(), id_column: str = "doc_i
     return examples.select("id", "tokens", "prompt").mapInArrow(packing(limits), f"id {kind}, {PIECE_FIELDS}").withColumnRenamed("id", id_column)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), id_column: str = "doc_id", text_column: str = "text",
+                   prompt_column: str | None = None) -> DataFrame:
     """`pack` of `tokenize`, in one pass, so that each task needs one Python worker and tokens don't leave it in between."""
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    docs = examples_of(docs, id_column, text_column, prompt_column)
     tokens, pieces = tokenizing(tokenizer_path), packing(limits)
     both = lambda batches: pieces(tokens(batches))
     return docs.mapInArrow(both, f"id {docs.schema['id'].dataType.simpleString()}, {PIECE_FIELDS}").withColumnRenamed("id", id_column)

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from cityair.llm.packing import Limits, WordTokenizer, pack, pack_documents
+from cityair.llm.packing import Limits, WordTokenizer, pack, pack_documents, tokenize
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", "It's  40km away,\n\tisn't IT? ", "a\x1cb  c", "İstanbul ΣΣ é ́x", "x <|endoftext|>y <|ENDOFTEXT|>", "!!! ... ###", "中文 \U0001f600", "w" * 3000, "a\x01b \x01 c"]
@@ -62,3 +62,19 @@ def test_all_limits_hold(spark):
     assert all(t <= 64 and s <= 3 and x <= 20 for t, s, x in used.values())
     assert sum(t for t, _, _ in used.values()) == sum(len(t) // 4 for _, t, _ in rows)
     assert pack(spark.createDataFrame([], "id long, tokens binary, prompt long")).count() == 0
+
+
+def test_prompts_bear_no_loss(spark):
+    # Instructions and replies made up for the test.
+    rows = [(i, "rain " * (i % 7), "say what the air is like today " * (i % 4) if i % 5 else None) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, question string").repartition(2)
+    plain = Tokenizer.from_file(PATH)
+    ids = lambda text: plain.encode(text or "", add_special_tokens=False).ids
+    got = {r["id"]: (np.frombuffer(r["tokens"], "<u4").tolist(), r["prompt"]) for r in tokenize(docs, PATH, prompt_column="question").collect()}
+    assert got == {i: ([*ids((question or "").strip()), *ids(text.strip()), 1], len(ids((question or "").strip()))) for i, text, question in rows}
+    used = defaultdict(lambda: [0, 0])
+    for r in pack_documents(docs, PATH, Limits(tokens=64, segments=64, loss_tokens=10), prompt_column="question").collect():
+        loss = max(0, r["start"] + r["length"] - max(r["start"], got[r["doc_id"]][1]))
+        used[r["sequence_id"]] = [a + b for a, b in zip(used[r["sequence_id"]], (r["length"], loss))]
+    assert sum(n for n, _ in used.values()) == sum(len(tokens) for tokens, _ in got.values())
+    assert max(loss for _, loss in used.values()) == 10
