@@ -1,10 +1,12 @@
 """Trained models: accuracy on documents they have not seen, and odd rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from cityair.llm.language import fit_languages, identify_languages
-from cityair.llm.quality import fit_votes, score_quality
+from cityair.llm.quality import PAIR_TERMS, fit_votes, score_quality
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +18,11 @@ def docs(spark, data_root):
 ODD = [(1, None, "x"), (2, "", "x"), (3, "12 -- !", "x"), (4, "a", "x"), (4, "a", "x"), (None, "the thing", "x")]
 
 
+def test_few_pairs_of_bytes_share_a_term():
+    pairs = Counter(PAIR_TERMS.tolist())
+    assert len(pairs) == 4096 and max(pairs.values()) < 24  # 16 on average
+
+
 def test_quality_of_unseen_documents(spark, docs, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     seen = docs.where("not unseen")
