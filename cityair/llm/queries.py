@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityair.llm.collocations import collocations
 from cityair.llm.decontaminate import contamination
+from cityair.llm.filter_audit import audit_filters
 from cityair.llm.language import fit_languages, identify_languages
 from cityair.llm.neighbours import nearest_vectors
 from cityair.llm.packing import pack_documents
 from cityair.llm.quality import fit_votes, score_quality
+from cityair.llm.repeated_lines import drop_repeated_lines
 from cityair.llm.secret_scan import KINDS, scan_secrets
 from cityair.llm.simhash import near_duplicates
 from cityair.llm.substrings import remove_repeated
@@ -91,3 +94,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints link them, each named by its smallest id."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words keep company most."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that each document loses because an earlier one has them, and a digest of the rest."""
+    cut = drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order of applying them, by language."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
