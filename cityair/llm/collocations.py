@@ -1,13 +1,13 @@
 """Phrases whose words keep company: collocations of each language, scored over a whole collection.
 
 Counting every phrase as text would move several times the collection. Here tasks hash the phrases
-of a chunk of documents with prefix polynomials (Rabin-Karp) and send sorted fingerprints, packed by
+of a chunk of documents with prefix polynomials (Rabin-Karp) and send sorted fingerprints, compressed by
 hash range, with a count and a pointer to a document that has the phrase. Ranges add up the counts.
 Only phrases that prove frequent are then read from the documents pointed to.
 
 Phrases can share a fingerprint. A second hash of their words, which also holds the number of
 words, keeps their counts apart, and the words read from the document are hashed again, so that a count goes to the
-phrase it belongs to. The two hashes have 93 bits together; words are told apart by 64 bits.
+phrase it belongs to. The two hashes have 85 bits together; words are told apart by 64 bits.
 """
 
 from __future__ import annotations
@@ -17,20 +17,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityair.llm.substrings import packed, unpacked
-from cityair.llm.words import BYTE_CODES, LOWER, chunks, mix, rolling, text_bytes
+from cityair.llm.words import BYTE_CODES, LOWER, chunks, mix, rolling, small_batches, text_bytes
 from cityair.sinks.scratch import save_table
 
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BETWEEN_WORDS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 #: Text hashed at once, and text whose fingerprints one hash range holds on average.
-CHUNK_BYTES = 8_000_000
-RANGE_BYTES = 12_000_000
-#: The low bits of a phrase's second hash that hold its number of words.
+CHUNK_BYTES = 3_000_000
+RANGE_BYTES = 4_000_000
+#: The low bits of a phrase's second hash, of 24 bits, that hold its number of words.
 SIZE_BITS = 3
+RANK_PIECES = 64
 #: Stands for a missing document id.
 NO_ID = -(1 << 63)
 
@@ -56,7 +58,7 @@ class Words:
     def fingerprints(self, first: np.ndarray, size: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """Both hashes of the phrases that start at these words, in their languages; of `size` 0, of the language alone."""
         prints = mix(rolling(self.hashes, first, first + size) ^ self.salts[first])
-        checks = mix(rolling(self.others, first, first + size) + self.salts[first]) >> np.uint64(32 + SIZE_BITS)
+        checks = mix(rolling(self.others, first, first + size) + self.salts[first]) >> np.uint64(40 + SIZE_BITS)
         return prints >> np.uint64(64 - bits), (checks << np.uint64(SIZE_BITS) | np.uint64(size)).astype(np.uint32)
 
 
@@ -70,6 +72,18 @@ def words_of(texts: list[bytes], salts: np.ndarray) -> Words:
     return Words(data, starts, ends, np.cumsum(BREAKS[data], dtype=np.int64)[starts], salts[owners], owners, hashes, mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
 
 
+def squeezed(prints: np.ndarray, checks: np.ndarray, n: np.ndarray, documents: np.ndarray) -> bytes:
+    """Sorted fingerprints, as the gaps between them, and what belongs to each, compressed together."""
+    return zstandard.compress(b"".join(map(packed, (np.diff(prints, prepend=np.uint64(0)), checks, n, documents))), 1)
+
+
+def restored(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    data = zstandard.decompress(block)
+    m = len(data) // 24
+    gaps, checks, n, documents = (unpacked(data[a * m:b * m], kind) for a, b, kind in ((0, 8, np.uint64), (8, 12, np.uint32), (12, 16, np.uint32), (16, 24, np.int64)))
+    return np.cumsum(gaps, dtype=np.uint64), checks, n, documents
+
+
 def count_phrases(longest: int, ranges: int, bits: int):
     """Tasks that turn (document, salt, text) rows into packed fingerprints by hash range, each phrase once a chunk.
 
@@ -77,49 +91,49 @@ def count_phrases(longest: int, ranges: int, bits: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, salts, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64), text_bytes(batch.column(2))
             for part in chunks(texts, CHUNK_BYTES):
                 words = words_of(texts[part], salts[part])
                 if not len(words.starts):
                     continue
-                first = [np.arange(len(words.starts)), *(words.phrases(size) for size in range(1, longest + 1))]
+                _, language, n_words = np.unique(words.salts, return_index=True, return_counts=True)
+                first = [language, *(words.phrases(size) for size in range(1, longest + 1))]
                 prints, checks = map(np.concatenate, zip(*(words.fingerprints(f, size, bits) for size, f in enumerate(first))))
-                prints, checks, n, at = added_up(prints, checks)
-                documents = ids[part][words.owners[np.concatenate(first)[at]]]
+                first = np.concatenate(first)
+                n = np.ones(len(first), np.uint32)
+                n[:len(language)] = n_words
+                prints, checks, n, documents = added_up(prints, checks, n, ids[part][words.owners[first]])
                 spread = mix(prints) if bits < 64 else prints
                 order = np.argsort(spread, kind="stable") if bits < 64 else slice(None)
                 cuts = np.searchsorted(((spread[order] >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), np.arange(ranges + 1))
                 columns = [c[order] for c in (prints, checks, n, documents)]
                 held = [(r, a, b) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r for r, _, _ in held], pa.int32()), *(pa.array([packed(c[a:b]) for _, a, b in held], pa.binary()) for c in columns)],
-                    ["range", "prints", "checks", "n", "documents"])
+                yield pa.RecordBatch.from_arrays([pa.array([r for r, _, _ in held], pa.int32()), pa.array([squeezed(*(c[a:b] for c in columns)) for _, a, b in held], pa.binary())],
+                                                 ["range", "phrases"])
 
     return run
 
 
-def added_up(prints: np.ndarray, checks: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of hashes, sorted, with its summed count and the index of one entry."""
+def added_up(prints: np.ndarray, checks: np.ndarray, n: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of hashes, sorted, with the sum of its counts and its smallest `where`."""
     order = np.argsort(prints, kind="stable")
     same = prints[order[1:]] == prints[order[:-1]]
     if (checks[order[1:]] != checks[order[:-1]])[same].any():  # phrases that share a fingerprint
         order = np.lexsort((checks, prints))
         same = (prints[order[1:]] == prints[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
     new = np.flatnonzero(np.concatenate(([True], ~same)))
-    n = np.diff(np.append(new, len(order))) if n is None else np.add.reduceat(n[order], new)
-    return prints[order[new]], checks[order[new]], n.astype(np.int64), order[new]
+    return prints[order[new]], checks[order[new]], np.add.reduceat(n[order], new, dtype=n.dtype), np.minimum.reduceat(where[order], new)
 
 
 def frequent_phrases(least: int):
     """Of one hash range: fingerprints counted `least` times or more, each with a document that has it."""
 
     def run(blocks: pa.Table) -> pa.Table:
-        prints, checks, n, documents = (np.concatenate([unpacked(b, kind) for b in blocks[name].to_pylist()])
-                                        for name, kind in (("prints", np.uint64), ("checks", np.uint32), ("n", np.int64), ("documents", np.int64)))
-        prints, checks, n, at = added_up(prints, checks, n)
+        prints, checks, n, documents = map(np.concatenate, zip(*(restored(b.as_py()) for b in blocks["phrases"])))
+        prints, checks, n, documents = added_up(prints, checks, n.astype(np.int64), documents)
         often = n >= least
-        return pa.table({"print": prints[often].view(np.int64), "check": checks[often].view(np.int32), "n": n[often], "document": documents[at[often]]})
+        return pa.table({"print": prints[often].view(np.int64), "check": checks[often].view(np.int32), "n": n[often], "document": documents[often]})
 
     return run
 
@@ -131,7 +145,7 @@ def read_phrases(bits: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             languages, salts, texts = batch.column(0).to_pylist(), batch.column(1).to_numpy().view(np.uint64), text_bytes(batch.column(2))
             for part in chunks(texts, CHUNK_BYTES):
                 words = words_of(texts[part], salts[part])
@@ -141,8 +155,9 @@ def read_phrases(bits: int):
                     first = words.phrases(size)
                     found, checks = words.fingerprints(first, size, bits)
                     hit = np.isin(found, prints[sizes == size].view(np.uint64))
-                    found, checks, _, at = added_up(found[hit], checks[hit]) if hit.any() else (found[:0], checks[:0], None, first[:0])
-                    first = first[hit][at]
+                    if not hit.any():
+                        continue
+                    found, checks, _, first = added_up(found[hit], checks[hit], first[hit], first[hit])
                     text = [b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[i:i + size], words.ends[i:i + size])).decode() for i in first]
                     named = [pa.array([languages[part][o] for o in words.owners[first]], pa.string()), pa.array(text, pa.string()),
                              pa.array(found.view(np.int64)), pa.array(checks.view(np.int32))]
@@ -173,8 +188,7 @@ def collocations(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     docs = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("document"), F.coalesce(F.col(language_column), F.lit("und")).alias("lang"),
                        F.col(text_column).alias("text")).withColumn("salt", F.xxhash64("lang"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = docs.select("document", "salt", "text").mapInArrow(count_phrases(longest, 1 + size // RANGE_BYTES, bits),
-                                                               "range int, prints binary, checks binary, n binary, documents binary")
+    blocks = docs.select("document", "salt", "text").mapInArrow(count_phrases(longest, 1 + size // RANGE_BYTES, bits), "range int, phrases binary")
     frequent = save_table(blocks.groupBy("range").applyInArrow(frequent_phrases(least), "print long, check int, n long, document long"), "frequent-phrases")
     words = F.col("check").bitwiseAND((1 << SIZE_BITS) - 1)
     wanted = frequent.where(words > 1).groupBy("document").agg(F.collect_list(F.struct("print", words.alias("size"))).alias("wanted"))
@@ -196,6 +210,8 @@ def collocations(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     kept = phrases.withColumn("cut", F.array_min(F.array(*cuts))).join(longer, ["print", "check"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
     scored = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    # The best of each piece of a language first, so that a bounded number of phrases is ranked in one task.
+    for piece in ("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PIECES))), ("lang",):
+        order = Window.partitionBy(*piece).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return scored.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
