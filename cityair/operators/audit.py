@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityair.functions.jsontext import json_object_text
 from cityair.sources.readings import decode_readings
 
 #: Without one of these, a reading is incomplete.
@@ -35,9 +34,8 @@ def audit_readings(raw: DataFrame) -> DataFrame:
     }
     found = F.array_compact(F.array(*[F.when(fault, F.lit(name)) for name, fault in of_values.items()]))
     # Without an arrival time to fall back on, only the message's own timestamp gives a reading time.
-    marked = raw.withColumn("arrived_at", F.lit(None).cast("timestamp")).withColumn(
-        "readable", F.coalesce(json_object_text(F.col("msg_value")).isNotNull(), F.lit(False)))
-    checked = decode_readings(marked, keep=["readable", "msg_value"]).select(
+    marked = raw.withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    checked = decode_readings(marked, keep=["msg_value"], readable="readable").select(
         "msg_seq", "city_key", no_city.alias("quarantined"), F.col("msg_value").isNotNull().alias("valued"),
         F.when(F.col("readable"), found).otherwise(F.array(F.lit("UNREADABLE"))).alias("faults"))
     first = raw.groupBy("msg_key", F.unhex(F.sha2("msg_value", 256)).alias("digest")).agg(F.min("msg_seq").alias("msg_seq"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityair.functions import scoring as S
-from cityair.functions.jsontext import json_object_text
+from cityair.functions.jsontext import json_object
 from cityair.functions.timeparse import iso_text
 from cityair.operators.enrich import ENRICHED_COLUMNS
 from cityair.sources.readings import READING_FIELDS
@@ -89,7 +89,7 @@ def route_enriched(enriched: DataFrame) -> DataFrame:
 def read_enriched(topic_rows: DataFrame) -> DataFrame:
     """Decode intelligence-topic messages for alerting; bad JSON or a null city is dropped."""
     rows = topic_rows.filter(F.col("topic") == INTELLIGENCE_TOPIC).select(
-        F.from_json(json_object_text(F.col("value")), ENRICHED_WIRE_SCHEMA, _READ_OPTIONS).alias("e"))
+        json_object(F.col("value"), ENRICHED_WIRE_SCHEMA, _READ_OPTIONS).alias("e"))
     rows = rows.filter(F.col("e").isNotNull() & F.col("e.city").isNotNull())
     cols = ["msg_seq", "city", "ts", "aqi", "aqi_deviation_percent", "aqi_trend", "anomaly", "city_health_score",
             "risk_level", "primary_driver"]
@@ -100,7 +100,7 @@ def read_enriched(topic_rows: DataFrame) -> DataFrame:
 def decode_enriched(topic_rows: DataFrame) -> DataFrame:
     """All enriched columns back from intelligence-topic messages."""
     rows = topic_rows.filter(F.col("topic") == INTELLIGENCE_TOPIC).select(
-        F.from_json(json_object_text(F.col("value")), ENRICHED_WIRE_SCHEMA, _READ_OPTIONS).alias("e")).filter(F.col("e").isNotNull())
+        json_object(F.col("value"), ENRICHED_WIRE_SCHEMA, _READ_OPTIONS).alias("e")).filter(F.col("e").isNotNull())
     return rows.select(*[F.col(f"e.{camel(c)}").alias(c) for c in ENRICHED_COLUMNS])
 
 

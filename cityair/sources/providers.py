@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityair.functions.jsontext import json_object_text
+from cityair.functions.jsontext import json_object
 from cityair.functions.rounding import half_up
 
 _COORD = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
@@ -64,7 +64,7 @@ def flatten_weather(landed: DataFrame, keep: list[str] | None = None) -> DataFra
     Columns named in `keep` are carried through unchanged.
     """
     extra = list(keep or [])
-    parsed = landed.select("poll_id", "city", "polled_at", *extra, F.from_json(json_object_text(F.col("body")), WEATHER_SCHEMA).alias("w"))
+    parsed = landed.select("poll_id", "city", "polled_at", *extra, json_object(F.col("body"), WEATHER_SCHEMA).alias("w"))
     parsed = parsed.filter(F.col("w").isNotNull())
     first = F.get(F.col("w.weather"), 0)
     return parsed.select(
@@ -88,7 +88,7 @@ def flatten_weather(landed: DataFrame, keep: list[str] | None = None) -> DataFra
 
 def flatten_pollution(landed: DataFrame) -> DataFrame:
     """The first sample of each landed pollution response; an empty or missing list gives no row."""
-    parsed = landed.select("poll_id", "city", "polled_at", F.from_json(json_object_text(F.col("body")), POLLUTION_SCHEMA).alias("p"))
+    parsed = landed.select("poll_id", "city", "polled_at", json_object(F.col("body"), POLLUTION_SCHEMA).alias("p"))
     parsed = parsed.filter(F.size(F.col("p.list")) > 0)
     first = F.get(F.col("p.list"), 0)
     comp = first.getField("components")
@@ -115,7 +115,7 @@ def location_key(lat: F.Column, lon: F.Column) -> list[F.Column]:
 def flatten_secondary(landed: DataFrame) -> DataFrame:
     """Secondary PM2.5/PM10 per fetch with a location key; unusable bodies give no row."""
     parsed = landed.select(
-        "fetch_id", "fetched_at", "latitude", "longitude", F.from_json(json_object_text(F.col("body")), SECONDARY_SCHEMA).alias("s")
+        "fetch_id", "fetched_at", "latitude", "longitude", json_object(F.col("body"), SECONDARY_SCHEMA).alias("s")
     )
     usable = F.col("s.current").isNotNull() & (
         F.col("s.current.pm2_5").isNotNull() | F.col("s.current.pm10").isNotNull()

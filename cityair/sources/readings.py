@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityair.functions.jsontext import json_number, json_object_text, json_scalar_text
+from cityair.functions.jsontext import json_number, json_object, json_scalar_text
 from cityair.functions.text import city_key
 from cityair.functions.timeparse import parse_instant
 
@@ -41,17 +41,18 @@ READING_WIRE_SCHEMA = T.StructType([T.StructField(w, t, True) for w, t, _ in REA
 READING_COLUMNS = [c for _, _, c in READING_FIELDS]
 
 
-def decode_readings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_readings(raw: DataFrame, keep: list[str] | None = None, readable: str | None = None) -> DataFrame:
     """One typed row per raw topic message (msg_seq, msg_value, arrived_at); repeats and columns named in `keep` are kept.
 
     Fields whose JSON value does not fit the declared type are null; a value that is not a
     JSON object leaves every field null. The reading time is the message's ISO instant,
-    else its epoch milliseconds, else the arrival time.
+    else its epoch milliseconds, else the arrival time. `readable` names a further column, which
+    says whether the value is a JSON object.
     """
     keep = keep or []
-    parsed = raw.select(
-        "msg_seq", "arrived_at", "msg_value", *keep, F.from_json(json_object_text(F.col("msg_value")), READING_WIRE_SCHEMA).alias("r")
-    )
+    parsed = raw.select("msg_seq", "arrived_at", "msg_value", *keep, json_object(F.col("msg_value"), READING_WIRE_SCHEMA).alias("r"))
+    if readable:
+        parsed, keep = parsed.withColumn(readable, F.col("r").isNotNull()), [*keep, readable]
     fitting = {T.DoubleType(): lambda v, w: json_number(v), T.StringType(): lambda v, w: json_scalar_text(v, F.col("msg_value"), w)}
     fields = [fitting.get(t, lambda v, w: v)(F.col(f"r.{w}"), w).alias(c) for w, t, c in READING_FIELDS]
     out = parsed.select("msg_seq", "arrived_at", *keep, *fields)

@@ -49,9 +49,15 @@ def test_json_rules(spark):
         '{"city": {"name": "a"}, "source": [1], "apiVersion": "[x]", "aqi": 5, "pm25": "NaN", "pm10": "Infinity"}',
         ' {"city": "O\'Fallon", "aqi": 5} \n',
         '{"city": "a", "aqi": 5}}',
+        '{"city": "N\'Djamena",\n "aqi": 5,\t"aqi": 7}',
+        "{'city': 'a', 'aqi': 5}",
+        '[{"city": "a", "aqi": 5}]',
+        '{"city": "a", "aqi": 5, "pm25": NaN}',
+        '{"city": "a", "aqi": [5',
+        '{"city": "a", "aqi": 5}], [{"aqi": 6}',
     ])
-    assert [got[i]["aqi"] for i in range(6)] == [None, None, 6, 5, 5, None]
-    assert [got[i]["city"] for i in range(6)] == [None, None, "a", None, "O'Fallon", None]
+    assert [got[i]["aqi"] for i in range(12)] == [None, None, 6, 5, 5, None, 7, None, None, None, None, None]
+    assert [got[i]["city"] for i in range(12)] == [None, None, "a", None, "O'Fallon", None, "N'Djamena", None, None, None, None, None]
     assert (got[3]["source"], got[3]["api_version"], got[3]["pm25"], got[3]["pm10"]) == (None, "[x]", None, None)
 
 
