@@ -15,8 +15,10 @@ So a candidate surely emits when it is the city's first, when its fingerprint di
 from the previous candidate's, when it is a recovery, or when it is at least a cooldown
 after the previous candidate. Such a candidate starts a run; inside a run the
 fingerprint is constant and consecutive candidates are less than a cooldown apart, and
-emission is the greedy cooldown chain over the run's times, evaluated by a streaming
-scan over rows sorted by (run, time) with a vectorised search inside each run. Runs are found with windows over (city, time bucket) partitions.
+emission is the greedy cooldown chain over the run's times. Runs are found with windows over
+(city, time bucket) partitions, and their chains are followed bucket by bucket in parallel: where a run
+starts, at once; in its later buckets, first for every time at which the next alert may be due, then,
+once a scan over those small tables has told which one holds, for that one alone.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from cityair.functions.rounding import half_up
 from cityair.operators.ordering import positions, top_k_per_key
 from cityair.operators.sequence import BUCKET_US, drop_halo, keyed_window, with_halo
 from cityair.settings import DEFAULT, Settings
+from cityair.sinks.scratch import save_table
 
 ALERT_COLUMNS = [
     "id", "msg_seq", "city", "recorded_at", "risk_level", "message", "aqi", "city_health_score",
@@ -79,28 +82,70 @@ def _flag_candidates(enriched: DataFrame, seq: str, settings: Settings) -> DataF
 
 
 def _cooldown_scan(cooldown_us: int):
-    """Greedy cooldown chain over rows sorted by (run, time, seq), streamed batch by batch.
+    """Greedy cooldown chain over rows sorted by (run, bucket, time, seq), streamed batch by batch.
 
-    Only the current run and its last emission time are carried between batches, so a
-    run of any length is processed with constant memory.
+    `_last` is the time of the run's last alert before the bucket, null where the run starts. Only the
+    last alert time is carried between batches.
     """
     def scan(batches):
         current, last = None, None
         for pdf in batches:
-            run = pdf["_run_seq"].to_numpy()
+            part = pdf[["_run_seq", "_b"]].to_numpy()
             t = pdf["_t"].to_numpy(dtype=np.int64)
-            starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]]) if len(run) else np.array([], dtype=int)
-            ends = np.r_[starts[1:], len(run)].astype(int)
+            starts = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]).any(axis=1)]) if len(part) else np.array([], dtype=int)
+            ends = np.r_[starts[1:], len(part)].astype(int)
             chosen = []
             for a, b in zip(starts.tolist(), ends.tolist()):
                 seg = t[a:b]
-                i = int(np.searchsorted(seg, last + cooldown_us, side="left")) if run[a] == current else 0
+                if tuple(part[a]) != current:
+                    current, before = tuple(part[a]), pdf["_last"].iloc[a]
+                    last = None if pd.isna(before) else int(before)
+                i = 0 if last is None else int(np.searchsorted(seg, last + cooldown_us, side="left"))
                 while i < len(seg):
                     chosen.append(a + i)
                     last = int(seg[i])
                     i = int(np.searchsorted(seg, last + cooldown_us, side="left"))
-                current = run[a]
-            yield pd.DataFrame({"_s": pdf["_s"].to_numpy()[chosen]})
+            yield pd.DataFrame({name: pdf[name].to_numpy()[chosen] for name in ("_run_seq", "_b", "_t", "_s")})
+
+    return scan
+
+
+def _outcomes(cooldown_us: int):
+    """For one later bucket of a run: its last alert time, by when the next alert is due.
+
+    A row (upto, out) holds for alerts due at `upto` or earlier, but after the row before. Due later than all of them, there is no
+    alert in the bucket.
+    """
+    def table(pdf):
+        t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
+        following = np.searchsorted(t, t + cooldown_us, side="left")
+        final = np.where(following < len(t), following, np.arange(len(t)))
+        while (final[final] != final).any():
+            final = final[final]
+        # The run's gaps are shorter than a cooldown, so its next alert is due within one of the first row.
+        out = t[final[:np.searchsorted(t, t[0] + cooldown_us, side="left") + 1]]
+        ends = np.flatnonzero(np.r_[out[1:] != out[:-1], True])
+        return pd.DataFrame({"_run_seq": pdf["_run_seq"].iloc[0], "_b": pdf["_b"].iloc[0], "_upto": t[ends], "_out": out[ends]})
+
+    return table
+
+
+def _carry_alert_times(cooldown_us: int):
+    """Over outcomes sorted by (run, bucket, upto), the bucket where a run starts first: each bucket's last alert time before it."""
+    def scan(batches):
+        run = bucket = last = due = None
+        for pdf in batches:
+            rows = []
+            for r, b, upto, out in pdf[["_run_seq", "_b", "_upto", "_out"]].itertuples(index=False):
+                if r != run:
+                    run, bucket, last = r, b, out
+                    continue
+                if b != bucket:
+                    bucket, due = b, last + cooldown_us
+                    rows.append((r, b, last))
+                if due is not None and due <= upto:
+                    last, due = out, None
+            yield pd.DataFrame(rows, columns=["_run_seq", "_b", "_last"])
 
     return scan
 
@@ -127,14 +172,23 @@ def _emitted(candidates: DataFrame, seq: str, settings: Settings) -> DataFrame:
     earlier = Window.partitionBy("city_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.withColumn("_carried", F.last("_last_start", ignorenulls=True).over(earlier)).drop("_last_start")
     runs = flagged.join(carried, ["city_key", "_b"]).withColumn("_run", F.coalesce("_anchor", "_carried"))
-    chain = (
-        runs.select(F.col("_run").getField(seq).alias("_run_seq"), F.unix_micros(F.col("ts")).alias("_t"),
-                    F.col(seq).alias("_s"))
-        .repartition("_run_seq")
-        .sortWithinPartitions("_run_seq", "_t", "_s")
-        .mapInPandas(_cooldown_scan(cooldown_us), "_s long")
-    )
-    return chain.withColumnRenamed("_s", seq)
+    runs = save_table(runs.select(
+        F.col("_run").getField(seq).alias("_run_seq"), "_b", F.unix_micros(F.col("ts")).alias("_t"), F.col(seq).alias("_s"),
+        F.col("_anchor").isNull().alias("_later")), "alert-runs")
+
+    def follow(rows: DataFrame) -> DataFrame:
+        return (rows.select("_run_seq", "_b", "_t", "_s", "_last").repartition("_run_seq", "_b").sortWithinPartitions("_run_seq", "_b", "_t", "_s")
+                .mapInPandas(_cooldown_scan(cooldown_us), "_run_seq long, _b long, _t long, _s long"))
+
+    first = follow(runs.where(~F.col("_later")).withColumn("_last", F.lit(None).cast("bigint")))
+    later = runs.where("_later")
+    if later.isEmpty():
+        return first.select(F.col("_s").alias(seq))
+    outcomes = later.groupBy("_run_seq", "_b").applyInPandas(_outcomes(cooldown_us), "_run_seq long, _b long, _upto long, _out long")
+    opened = first.join(later.select("_run_seq").distinct(), "_run_seq", "left_semi").groupBy("_run_seq", "_b").agg(F.max("_t").alias("_out"))
+    times = (outcomes.unionByName(opened, allowMissingColumns=True).repartition("_run_seq").sortWithinPartitions("_run_seq", "_b", "_upto")
+             .mapInPandas(_carry_alert_times(cooldown_us), "_run_seq long, _b long, _last long"))
+    return first.unionByName(follow(later.join(times, ["_run_seq", "_b"]))).select(F.col("_s").alias(seq))
 
 
 def decide_alerts(enriched: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq") -> DataFrame:

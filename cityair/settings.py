@@ -48,6 +48,9 @@ class Settings:
     # buckets of about `rows_per_bucket` readings, and is at most this many seconds.
     sequence_bucket_seconds: int = 86400
     rows_per_bucket: int = 200_000
+    # Streams take at most about this many readings in one micro-batch, so that the readings of
+    # one city in it, which are put in order in memory, are bounded too.
+    stream_rows_per_batch: int = 500_000
     # Regional event thresholds.
     min_anomalous_for_event: int = 2
     min_high_risk_for_event: int = 3

@@ -7,6 +7,9 @@ directory of part files). Jobs take the folder as an argument.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cityair.sinks.scratch import new_scratch
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,3 +28,30 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # As a pattern, the path may name a file as well as a folder of part files.
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.[p]arquet")
+
+
+def land_in_order(backlog: DataFrame, path: str, order: str, rows_per_file: int) -> None:
+    """Append a backlog to a folder as files of about `rows_per_file` rows, one after the other by the whole number `order`.
+
+    A file stream takes files by the time they were written. Reading one at a time, it gets the rows in order and never more than
+    a file of them, however large the backlog is.
+    """
+    files = -(-backlog.count() // rows_per_file)
+    edges = backlog.approxQuantile(order, [i / files for i in range(1, files)], 0.01 / files) if files > 1 else []
+    for low, high in zip([None, *edges], [*edges, None]):
+        part = backlog if low is None else backlog.where(F.col(order) > int(low))
+        part = part if high is None else part.where(F.col(order) <= int(high))
+        part.coalesce(1).write.mode("append").parquet(path)
+
+
+def read_backlog_stream(spark: SparkSession, data_dir: str, name: str, order: str, rows_per_batch: int) -> DataFrame:
+    """A landed table as a stream in `order`, in micro-batches of about `rows_per_batch` rows at most.
+
+    A table of more rows is first dealt out to files in a new scratch folder; a smaller one is read where it lies.
+    """
+    backlog = read_table(spark, data_dir, name)
+    if backlog.count() <= rows_per_batch:
+        return read_table_stream(spark, data_dir, name)
+    path = new_scratch(spark, f"{name}-in-order")
+    land_in_order(backlog, path, order, rows_per_batch)
+    return spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", 1).parquet(path)

@@ -45,6 +45,20 @@ def test_update_needs_deviation_above_twenty(spark):
     assert types(spark, [reading("c", 0, 0, 180, dev=20.0), reading("c", 1, 30, 180, dev=20.1)]) == [None, "UPDATE"]
 
 
+@pytest.mark.parametrize("bucket_seconds", [86400, 7200, 420])
+def test_long_steady_runs_match_sequential_model(spark, bucket_seconds):
+    """Cities whose air stays bad for days are one run each, followed over many buckets."""
+    rng = random.Random(bucket_seconds)
+    cities = {}
+    for c in range(4):
+        minutes = [rng.choice([0, 0.5, 3, 7.77, 9.99]) for _ in range(1500)]
+        cities[c] = [reading(f"city{c}", 10_000 * c + i, sum(minutes[:i + 1]), 250) for i in range(1500)]
+    settings = Settings(sequence_bucket_seconds=bucket_seconds)
+    got = {r["msg_seq"]: r["alert_type"] for r in decide_alerts(frame(spark, sum(cities.values(), [])), settings).collect()}
+    for rows in cities.values():
+        assert [got[r["seq"]] for r in rows] == alert_model(rows)
+
+
 def random_city(rng, city, n):
     rows, minute = [], 0.0
     aqi = rng.choice([90, 160, 250])
