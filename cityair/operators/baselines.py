@@ -14,12 +14,20 @@ BASELINE_COLUMNS = [
     "temperature_average", "humidity_average", "record_count",
 ]
 
+#: Finished days of live readings, as history rows.
+HISTORY_DAYS = "file_name string, city string, obs_date date, aqi double, pm25 double, pm10 double, temperature double, humidity double"
+
 # Exact decimal type for history sums: cells carry a few decimals, and summing decimals
-# keeps means (and their half-up rounding) independent of partitioning. Values of 10^24 and
-# more are left out of the means.
+# keeps means (and their half-up rounding) independent of partitioning.
 _EXACT = "decimal(30,6)"
 
 
+def exact_mean(value: Column) -> Column:
+    """The mean, rounded half up to one decimal. With values too large for decimals, which have no fraction, a mean of doubles."""
+    exact = value.try_cast(_EXACT)
+    return F.when(F.count(value) == F.count(exact), half_up_decimal(F.avg(exact), 1)).otherwise(F.avg(value.cast("double")))
+
+
 def normalize_cities(resolved: DataFrame) -> DataFrame:
     """One row per distinct city spelling of the history with its key and display name."""
     raw = resolved.select(F.col("city").alias("raw_city")).filter(F.col("raw_city").isNotNull()).distinct()
@@ -34,29 +42,17 @@ def city_baselines(cleaned: DataFrame) -> DataFrame:
     task, so a city with a huge history costs no more shuffle than a small one.
     """
     keyed = cleaned.withColumn("city_key", history_city_key(F.col("city"))).filter(F.col("city_key").isNotNull())
-    exact = {c: F.col(c).try_cast(_EXACT) for c in ("aqi", "pm25", "pm10", "temperature", "humidity")}
-    agg = keyed.groupBy("city_key").agg(
-        F.avg(exact["aqi"]).alias("_aqi"),
-        F.avg(exact["pm25"]).alias("_pm25"),
-        F.avg(exact["pm10"]).alias("_pm10"),
+    return keyed.groupBy("city_key").agg(
+        display_name(F.col("city_key")).alias("city"),
+        exact_mean(F.col("aqi")).alias("average_aqi"),
+        exact_mean(F.col("pm25")).alias("average_pm25"),
+        exact_mean(F.col("pm10")).alias("average_pm10"),
         F.min("aqi").alias("min_aqi"),
         F.max("aqi").alias("max_aqi"),
-        F.avg(exact["temperature"]).alias("_temp"),
-        F.avg(exact["humidity"]).alias("_hum"),
+        F.coalesce(exact_mean(F.col("temperature")), F.lit(0.0)).alias("temperature_average"),
+        F.coalesce(exact_mean(F.col("humidity")), F.lit(0.0)).alias("humidity_average"),
         F.count(F.lit(1)).alias("record_count"),
-    )
-    return agg.select(
-        "city_key",
-        display_name(F.col("city_key")).alias("city"),
-        half_up_decimal(F.col("_aqi"), 1).alias("average_aqi"),
-        half_up_decimal(F.col("_pm25"), 1).alias("average_pm25"),
-        half_up_decimal(F.col("_pm10"), 1).alias("average_pm10"),
-        "min_aqi",
-        "max_aqi",
-        F.coalesce(half_up_decimal(F.col("_temp"), 1), F.lit(0.0)).alias("temperature_average"),
-        F.coalesce(half_up_decimal(F.col("_hum"), 1), F.lit(0.0)).alias("humidity_average"),
-        "record_count",
-    )
+    ).select(*BASELINE_COLUMNS)
 
 
 def finished_days(decoded: DataFrame, history: DataFrame, as_of: Column) -> DataFrame:
@@ -69,7 +65,7 @@ def finished_days(decoded: DataFrame, history: DataFrame, as_of: Column) -> Data
     readings = decoded.where(usable).select(
         history_city_key(F.col("city")).alias("city"), utc_date(F.col("ts")).alias("obs_date"), *columns)
     days = readings.where(F.col("city").isNotNull() & (F.col("obs_date") < utc_date(as_of))).groupBy("city", "obs_date").agg(
-        *[half_up_decimal(F.avg(F.col(c).try_cast(_EXACT)), 1).alias(c) for c in columns])
+        *[exact_mean(F.col(c)).alias(c) for c in columns])
     known = history.select(history_city_key(F.col("city")).alias("city"), "obs_date").distinct()
     return days.join(known, ["city", "obs_date"], "left_anti").select(F.lit("live readings").alias("file_name"), *days.columns)
 

@@ -163,24 +163,21 @@ def network_report(snapshot: DataFrame, pairs: DataFrame, settings: Settings = D
 
 
 def _insight():
-    r = F.col("rankings")
-    worst, best = F.get(r, 0), F.get(r, F.size(r) - 1)
-    gap = best["health_score"] - worst["health_score"]
-    head = F.when(
-        F.size(r) > 0,
-        F.format_string("%s is under most stress (score %.1f); %s is best (score %.1f), a gap of %.1f points.",
-                        worst["city"], worst["health_score"], best["city"], best["health_score"], gap),
-    ).otherwise(F.lit("No city has a health score yet."))
-    affected = F.when(F.size("anomalous_cities") > 0, F.col("anomalous_cities")).otherwise(F.col("high_risk_cities"))
-    event = F.when(F.col("regional_event"),
-                   F.concat(F.lit(" Regional event affecting "), F.array_join(affected, ", "), F.lit("."))).otherwise(F.lit(""))
-    first = F.get(F.col("correlated_pairs"), 0)
-    pair = F.when(F.size("correlated_pairs") > 0,
-                  F.format_string(" %s and %s are moving together (%s).", first["city1"], first["city2"],
-                                  first["direction"])).otherwise(F.lit(""))
-    tail = F.format_string(" Trend consensus %s; AQI spread %.1f.", F.col("network_stats.trend_consensus"),
-                           F.col("network_stats.aqi_spread"))
-    return F.concat(head, event, pair, tail)
+    """What a reader of the report should know first: where the network stands, its extremes, and what needs attention."""
+    ranked, stats = F.col("rankings"), F.col("network_stats")
+    low, high = F.get(ranked, 0), F.get(ranked, F.size(ranked) - 1)
+    moving = F.when(stats["trend_consensus"] == "MOSTLY_RISING", "AQI is going up in most of").when(
+        stats["trend_consensus"] == "MOSTLY_FALLING", "AQI is going down in most of").otherwise("There is no common AQI trend in")
+    state = F.format_string("%s %d cities, whose levels spread by %.1f.", moving, F.col("city_count"), stats["aqi_spread"])
+    scores = F.when(F.size(ranked) > 0, F.format_string(
+        "Health scores range over %.1f points, from %.1f in %s to %.1f in %s.", high["health_score"] - low["health_score"],
+        low["health_score"], low["city"], high["health_score"], high["city"]))
+    affected = F.array_join(F.array_union("anomalous_cities", "high_risk_cities"), ", ")
+    watch = F.when(F.col("regional_event"), F.concat(F.lit("Several cities need watching at once: "), affected, F.lit(".")))
+    pair = F.get(F.col("correlated_pairs"), 0)
+    together = F.when(pair.isNotNull(), F.format_string(
+        "Air got %s at the same time in %s and %s.", F.when(pair["direction"] == "BOTH_RISING", "worse").otherwise("better"), pair["city1"], pair["city2"]))
+    return F.concat_ws(" ", state, scores, watch, together)
 
 
 def dashboard_summary(snapshot: DataFrame) -> DataFrame:
@@ -230,9 +227,9 @@ def city_insights(snapshot: DataFrame, max_insights: int = 5) -> DataFrame:
         most.select("s").scalar().alias("_stressed_score"),
     )
     n_cities, stressed_key, stressed_score = F.col("_n_cities"), F.col("_stressed_key"), F.col("_stressed_score")
-    r = F.col("rolling_aqi_average")
-    divisor = F.when(r == 0, F.lit(1.0)).otherwise(r)
-    gap = F.abs(F.col("aqi") - r) / divisor * F.lit(100.0)
+    mean = F.col("rolling_aqi_average")
+    r = F.when(mean == 0, F.lit(1.0)).otherwise(mean)
+    gap = F.abs(F.col("aqi") - r) / r * F.lit(100.0)
     dev = F.col("aqi_deviation_percent")
 
     def item(kind, cond, text):
@@ -240,18 +237,17 @@ def city_insights(snapshot: DataFrame, max_insights: int = 5) -> DataFrame:
 
     items = F.array(
         item("deviation", F.col("baseline_aqi").isNotNull() & dev.isNotNull(),
-             F.format_string("AQI is %.1f%% %s the city's historical baseline of %.1f.", F.abs(dev),
-                             F.when(dev >= 0, F.lit("above")).otherwise(F.lit("below")), F.col("baseline_aqi"))),
+             F.format_string("%+.1f%% against the usual AQI here, which is %.1f", dev, F.col("baseline_aqi"))),
         item("trend_gap", r.isNotNull() & F.col("aqi").isNotNull() & (gap > 2),
-             F.format_string("AQI %d is %.1f%% away from its rolling mean of %.1f.", F.col("aqi"), gap, r)),
+             F.format_string("Latest AQI %d, mean of recent readings %.1f: %.1f%% apart", F.col("aqi"), mean, gap)),
         item("driver", F.col("primary_driver").isNotNull(),
-             F.concat(F.lit("The main factor right now is "), F.col("primary_driver"), F.lit("."))),
+             F.concat(F.lit("Weighs most on the health score: "), F.col("primary_driver"))),
         item("validation", F.col("validation_status").isNotNull() & (F.col("validation_status") != "UNAVAILABLE"),
-             F.concat(F.lit("Secondary check: "), F.col("validation_status"), F.lit("."))),
+             F.concat(F.lit("Agreement of the two particulate sources: "), F.col("validation_status"))),
         item("change", F.abs(F.col("aqi_time_change_pct")) > 10,
-             F.format_string("AQI changed %.1f%% over the last readings.", F.col("aqi_time_change_pct"))),
+             F.format_string("%+.1f%% AQI since the tenth-last reading", F.col("aqi_time_change_pct"))),
         item("most_stressed", (n_cities > 1) & (stressed_key != F.col("city_key")),
-             F.format_string("%s is the most stressed city (score %.1f).", stressed_key, stressed_score)),
+             F.format_string("Lowest health score of all cities: %.1f in %s", stressed_score, stressed_key)),
     )
     kept = F.slice(F.filter(items, lambda x: x.isNotNull()), 1, max_insights)
     return with_most.select("city_key", F.posexplode(kept).alias("position", "item")).select(

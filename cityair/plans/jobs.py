@@ -2,6 +2,9 @@
 
 `data_dir` is a folder of landed tables (`<table>.parquet`). Every job returns a
 DataFrame and leaves execution to the caller (show, write, count, ...).
+
+Jobs that keep something between runs take `store`, a folder for it: logs of metrics and alerts, renewed baselines and the days
+they rest on. Run again, they add nothing twice. Without a store they work on a new one.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from cityair.sinks import logs as L
 from cityair.sinks import topics as TP
 from cityair.sources import history as H
 from cityair.sources import providers as P
+from cityair.streaming import baselines_stream as BS
 
 # Default "now" of the stored-log views and of retention.
 DEFAULT_AS_OF = "2026-03-23T00:00:00Z"
@@ -66,16 +70,17 @@ def build_city_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*B.BASELINE_COLUMNS)
 
 
-def renew_baselines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Adds the live readings' finished days to a stored history and replaces the baseline table."""
+def renew_baselines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Adds the live readings' finished days to the stored ones and stores a new version of the baselines."""
     d = _data(spark, data_dir)
-    root = new_scratch(spark, "renewal")
-    d.clean_history.write.parquet(f"{root}/history")
-    history = spark.read.parquet(f"{root}/history")
+    store = store or new_scratch(spark, "store")
+    stored = L.read_if_stored(spark, f"{store}/live-days", B.HISTORY_DAYS)
+    history = d.clean_history if stored is None else d.clean_history.unionByName(stored)
     days = save_table(B.finished_days(d.decoded, history, utc_timestamp(as_of)), "finished-days")
-    B.write_baselines(B.renewed_baselines(history, days), f"{root}/baselines")
-    days.write.mode("append").parquet(f"{root}/history")
-    return spark.read.parquet(f"{root}/baselines")
+    renewed = save_table(B.renewed_baselines(history, days), "renewed-baselines")
+    days.write.mode("append").parquet(f"{store}/live-days")
+    BS.store_version(renewed.select(B.BASELINE_COLUMNS), f"{store}/baselines", BS.newest_version(spark, f"{store}/baselines") + 1)
+    return renewed
 
 
 def compare_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,13 +210,17 @@ def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.read_enriched(TP.route_enriched(_data(spark, data_dir).enriched))
 
 
-def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_metrics(spark, data_dir, store, write: bool = False) -> DataFrame:
+    """The store's metrics log, first written if asked to or if there is no store."""
+    path = f"{store or new_scratch(spark, 'store')}/metrics"
+    if write or not store:
+        L.append_batch(_data(spark, data_dir).metrics_log, path, 0)
+    return L.read_log(spark, path, L.METRICS_LOG)
+
+
+def write_metrics(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Enriched rows appended to a date-partitioned metrics log and read back."""
-    d = _data(spark, data_dir)
-    path = new_scratch(spark, "metrics-log")
-    rows = d.metrics_log
-    L.append_batch(rows, path, 0)
-    return L.read_log(spark, path, L.METRICS_LOG).select(*L.METRICS_LOG_COLUMNS)
+    return _stored_metrics(spark, data_dir, store, write=True).select(*L.METRICS_LOG_COLUMNS)
 
 
 # Alerts.
@@ -220,12 +229,17 @@ def alert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).decided.select("msg_seq", "city_key", "ts", "candidate", "alert_type")
 
 
-def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_alerts(spark, data_dir, store, write: bool = False) -> DataFrame:
+    """The store's alert log, first written if asked to or if there is no store."""
+    path = f"{store or new_scratch(spark, 'store')}/alerts"
+    if write or not store:
+        L.append_batch(L.alert_log_rows(_data(spark, data_dir).alerts), path, 0)
+    return L.read_log(spark, path, L.ALERT_LOG)
+
+
+def raise_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Alerts appended to a date-partitioned alert log and read back."""
-    path = new_scratch(spark, "alert-log")
-    rows = L.alert_log_rows(_data(spark, data_dir).alerts)
-    L.append_batch(rows, path, 0)
-    return L.read_log(spark, path, L.ALERT_LOG).select(*A.ALERT_COLUMNS)
+    return _stored_alerts(spark, data_dir, store, write=True).select(*A.ALERT_COLUMNS)
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,9 +259,9 @@ def city_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.city_alerts(_data(spark, data_dir).alerts)
 
 
-def alert_history(spark: SparkSession, data_dir: str, levels: str | None = None, city: str | None = None) -> DataFrame:
+def alert_history(spark: SparkSession, data_dir: str, levels: str | None = None, city: str | None = None, store: str | None = None) -> DataFrame:
     """Stored alerts at the comma-separated risk levels (by default the two highest), of one city or all."""
-    return A.alert_history(_data(spark, data_dir).alerts, levels.split(",") if levels else None, city)
+    return A.alert_history(_stored_alerts(spark, data_dir, store), levels.split(",") if levels else None, city)
 
 
 def update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,14 +272,14 @@ def update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("msg_seq", "seq_in_reading", "kind", "city", "data", "sent_at")
 
 
-def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the metrics and alert logs in a new folder, then applies retention at the default time."""
-    d = _data(spark, data_dir)
-    root = new_scratch(spark, "retention")
-    metrics, alerts = f"{root}/metrics", f"{root}/alerts"
-    L.append_batch(d.metrics_log, metrics, 0)
-    L.append_batch(L.alert_log_rows(d.alerts), alerts, 0)
-    return L.apply_retention(spark, {"metrics": metrics, "alerts": alerts}, utc_timestamp(DEFAULT_AS_OF))
+def apply_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Expires old rows of the store's metrics and alert logs; without a store, of logs written for it."""
+    if not store:
+        store = new_scratch(spark, "store")
+        d = _data(spark, data_dir)
+        L.append_batch(L.metrics_log_rows(d.enriched_saved), f"{store}/metrics", 0)
+        L.append_batch(L.alert_log_rows(d.alerts), f"{store}/alerts", 0)
+    return L.apply_retention(spark, {"metrics": f"{store}/metrics", "alerts": f"{store}/alerts"}, utc_timestamp(as_of))
 
 
 # Snapshot and network views.
@@ -361,26 +375,26 @@ def _busiest_city(log: DataFrame):
 
 
 def history_range(spark: SparkSession, data_dir: str, city: str | None = None, range_name: str = "7d",
-                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                  as_of: str = DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Stored readings of a city (the busiest one, if none is given) in a range of time up to `as_of`."""
-    log = _data(spark, data_dir).metrics_log
+    log = _stored_metrics(spark, data_dir, store)
     return V.history_range(log, city or _busiest_city(log), range_name, utc_timestamp(as_of))
 
 
-def city_history(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+def city_history(spark: SparkSession, data_dir: str, city: str | None = None, store: str | None = None) -> DataFrame:
     """All stored readings of a city (the busiest one, if none is given), newest first."""
-    log = _data(spark, data_dir).metrics_log
+    log = _stored_metrics(spark, data_dir, store)
     return V.city_history(log, city or _busiest_city(log))
 
 
-def city_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_daily_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Daily per-city figures from the stored metrics log."""
-    return V.city_daily_rollup(_data(spark, data_dir).metrics_log)
+    return V.city_daily_rollup(_stored_metrics(spark, data_dir, store))
 
 
-def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Alert counts and first/last times per city and alert type."""
-    return V.alert_summary(_data(spark, data_dir).alerts)
+    return V.alert_summary(_stored_alerts(spark, data_dir, store))
 
 
 def search_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Writes are idempotent per batch: each batch writes its own (date, batch) partitions with
 dynamic partition overwrite, so replaying a batch replaces only what it wrote before.
-Retention moves the retained rows of a log to a new version, which readers and writers
-then follow; files of older versions can be deleted once no query reads them.
+Retention moves no rows. It notes a cutoff for each partition that has expired ones, and readers leave those out; partitions
+that a writer adds meanwhile have no such note. Folders of dates before all cutoffs are never read for
+rows again and can be left to the storage's own expiry rules.
 """
 
 from __future__ import annotations
@@ -42,67 +43,75 @@ def alert_log_rows(alerts: DataFrame) -> DataFrame:
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch into a date-partitioned log; replaying the batch leaves one copy."""
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("recorded_date", "batch_id").parquet(current_version(rows.sparkSession, path)))
+    """Write one batch into a date-partitioned log; replaying the batch leaves one copy.
 
+    Rows are gathered by date first, so that the number of files follows the amount of data.
+    """
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "recorded_date"), path)
+
+
+def replace_partitions(rows: DataFrame, path: str) -> None:
+    """Write rows with recorded_date and batch_id in place of those that their partitions have."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("recorded_date", "batch_id").parquet(f"{path}/rows")
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """Where the log's rows are now: retention moves them to a new version and names it in the log's folder."""
+
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing was stored there yet."""
     try:
-        newest = spark.read.schema("version bigint").parquet(f"{path}/versions").agg(F.max("version")).first()[0]
-    except AnalysisException:  # no retention yet
-        newest = None
-    return f"{path}/rows-{newest or 0}"
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
 
 
-def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The log's rows; the schema is declared, as a log may have none."""
-    return spark.read.schema(schema).parquet(current_version(spark, path))
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The log's rows with their partition, without expired ones; the schema is declared, as a log may have no rows."""
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}/rows")
+    expired = read_if_stored(spark, f"{path}/expired", "recorded_date date, batch_id bigint, cutoff timestamp")
+    if expired is None:
+        return rows
+    newest = expired.groupBy("recorded_date", "batch_id").agg(F.max("cutoff").alias("cutoff"))
+    kept = F.col("cutoff").isNull() | (F.col("recorded_at") >= F.col("cutoff"))
+    return rows.join(newest, ["recorded_date", "batch_id"], "left").where(kept).select(rows.columns)
 
 
-def replace_rows(rows: DataFrame, path: str) -> None:
-    """Make `rows`, with recorded_date and batch_id, the log's new version; readers see the old or the new one."""
-    spark = rows.sparkSession
-    version = int(current_version(spark, path).rpartition("-")[2]) + 1
-    rows.write.partitionBy("recorded_date", "batch_id").parquet(f"{path}/rows-{version}")
-    spark.range(version, version + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The log's rows that have not expired."""
+    return read_partitions(spark, path, schema).drop("batch_id")
 
 
 def repair_metrics(spark: SparkSession, path: str, right: DataFrame) -> DataFrame:
     """Correct trend and anomaly of stored readings to those in `right`, and return the rows that were wrong.
 
-    For a log whose writer took late readings as they came. Run it, like retention, between the writer's batches.
+    For a log whose writer took late readings as they came. Only the partitions of wrong rows are written anew.
     """
     judged = ["aqi_trend", "anomaly"]
     wrong = ~(F.col("stored_aqi_trend").eqNullSafe(F.col("aqi_trend")) & F.col("stored_anomaly").eqNullSafe(F.col("anomaly")))
-    stored = read_log(spark, path, f"{METRICS_LOG}, batch_id bigint")
-    corrections = save_table(
-        stored.select("msg_seq", "city", "recorded_at", *[F.col(c).alias(f"stored_{c}") for c in judged])
-        .join(right.select("msg_seq", *judged), "msg_seq").where(wrong)
-        .select("msg_seq", "city", "recorded_at", "stored_aqi_trend", "aqi_trend", "stored_anomaly", "anomaly"), "corrections")
-    if not corrections.isEmpty():
-        new = corrections.select("msg_seq", F.struct(*judged).alias("new"))
+    stored = read_partitions(spark, path, METRICS_LOG)
+    found = save_table(
+        stored.select("msg_seq", "city", "recorded_at", *[F.col(c).alias(f"stored_{c}") for c in judged], "recorded_date", "batch_id")
+        .join(right.select("msg_seq", *judged), "msg_seq").where(wrong), "corrections")
+    if not found.isEmpty():
+        new = found.select("msg_seq", F.struct(*judged).alias("new"))
         fixed = {c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)) for c in judged}
-        replace_rows(stored.join(new, "msg_seq", "left").withColumns(fixed).drop("new"), path)
-    return corrections
+        touched = stored.join(found.select("recorded_date", "batch_id").distinct(), ["recorded_date", "batch_id"], "left_semi")
+        replace_partitions(save_table(touched.join(new, "msg_seq", "left").withColumns(fixed).drop("new"), "corrected-partitions"), path)
+    return found.select("msg_seq", "city", "recorded_at", "stored_aqi_trend", "aqi_trend", "stored_anomaly", "anomaly")
 
 
 def apply_retention(spark: SparkSession, logs: dict[str, str], as_of: Column, settings: Settings = DEFAULT) -> DataFrame:
-    """Remove rows with recorded_at < as_of - retention from each named log; report removed and kept.
+    """Expire rows with recorded_at < as_of - retention in each named log; report removed and kept.
 
-    Rows exactly at the cutoff stay, and a second run with the same as_of removes nothing. Run it between
-    the batches of a log's writer: rows added to a log while its rows move are not seen.
+    Rows exactly at the cutoff stay, and a second run with the same as_of removes nothing. Writers can go on meanwhile: what they add is
+    kept, and judged by the next run.
     """
     cutoff = as_of - F.make_dt_interval(days=F.lit(settings.retention_days))
-    expired = F.col("recorded_at") < cutoff
     reports = []
     for name, path in logs.items():
-        source = current_version(spark, path)
-        stored = spark.read.schema("recorded_at timestamp").parquet(source)
-        removed, kept = stored.agg(F.count_if(expired), F.count_if(~expired)).first()
+        rows = read_partitions(spark, path, "recorded_at timestamp, recorded_date date")
+        expired = F.col("recorded_at") < cutoff
+        counts = save_table(rows.groupBy("recorded_date", "batch_id").agg(F.count_if(expired).alias("removed"), F.count_if(~expired).alias("kept")), "retention")
+        removed, kept = counts.agg(F.coalesce(F.sum("removed"), F.lit(0)), F.coalesce(F.sum("kept"), F.lit(0))).first()
         if removed:
-            replace_rows(spark.read.parquet(source).where(~expired), path)
+            counts.where("removed > 0").select("recorded_date", "batch_id", cutoff.alias("cutoff")).coalesce(1).write.mode("append").parquet(f"{path}/expired")
         reports.append((name, removed, kept))
     return spark.createDataFrame(reports, "log string, removed bigint, kept bigint")

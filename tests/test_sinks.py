@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from cityair.functions.timeparse import utc_timestamp
 from cityair.operators.enrich import ENRICHED_COLUMNS, enrich_full
+from cityair.plans import jobs
 from cityair.sinks import logs as L
 from cityair.sinks import topics as TP
 from cityair.sources.readings import decode_readings
-from helpers import empty_baselines, raw_messages
+from cityair.streaming import baselines_stream as BS
+from helpers import T0, empty_baselines, raw_messages
 
 
 def enriched(spark):
@@ -56,6 +58,42 @@ def test_retention_keeps_the_cutoff_and_is_repeatable(spark, tmp_path):
     assert sorted(r["msg_seq"] for r in L.read_log(spark, path, schema).collect()) == [1, 2]
 
 
+def test_second_runs_on_one_store_add_nothing(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    for job in (jobs.write_metrics, jobs.raise_alerts):
+        first = job(spark, sf001, store).collect()
+        assert sorted(map(str, job(spark, sf001, store).collect())) == sorted(map(str, first)) and first
+    added = [jobs.renew_baselines(spark, sf001, store=store).agg(F.sum("days_added"), F.sum("record_count")).first() for _ in range(2)]
+    assert added[0][0] > 0 == added[1][0] and added[0][1] == added[1][1]
+    assert BS.current_baselines(spark, f"{store}/baselines").count() > 0
+
+    # Views read the store: expired readings are gone from them, and no landed table is read.
+    readings = lambda: jobs.city_daily_rollup(spark, "/no/such/folder", store).agg(F.sum("readings")).first()[0]
+    seen = readings()
+    removed = jobs.apply_retention(spark, sf001, store=store).where("log = 'metrics'").first()["removed"]
+    assert removed > 0 and readings() == seen - removed
+    recent = jobs.history_range(spark, "/no/such/folder", "oslo", "1h", store=store)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "recorded_date" in plan.split("PartitionFilters")[1][:200] and "Python" not in plan
+    assert jobs.alert_history(spark, "/no/such/folder", store=store).count() >= 0
+
+
+def test_repair_writes_only_touched_partitions(spark, tmp_path):
+    path = str(tmp_path / "metrics")
+    times = [T0, T0 + timedelta(days=1), T0 + timedelta(days=1)]
+    rows = L.metrics_log_rows(enriched(spark)).limit(3)
+    stored = [r.asDict() | {"msg_seq": i, "recorded_at": t, "recorded_date": t.date(), "aqi_trend": "STABLE", "anomaly": False} for i, (r, t) in enumerate(zip(rows.collect(), times))]
+    log = spark.createDataFrame(stored, L.METRICS_LOG)
+    L.append_batch(log, path, 0)
+    files = lambda: {f for f in (tmp_path / "metrics/rows").rglob("*.parquet")}
+    before = files()
+    right = log.select("msg_seq", F.when(F.col("msg_seq") == 2, "RISING").otherwise("STABLE").alias("aqi_trend"), "anomaly")
+    assert [r["msg_seq"] for r in L.repair_metrics(spark, path, right).collect()] == [2]
+    assert L.repair_metrics(spark, path, right).count() == 0
+    assert {f for f in before & files()} == {f for f in before if str(T0.date()) in str(f)}
+    assert sorted((r["msg_seq"], r["aqi_trend"]) for r in L.read_log(spark, path, L.METRICS_LOG).collect()) == [(0, "STABLE"), (1, "STABLE"), (2, "RISING")]
+
+
 def test_log_without_rows(spark, tmp_path):
     path = str(tmp_path / "log")
     L.append_batch(spark.createDataFrame([], L.ALERT_LOG), path, 0)
