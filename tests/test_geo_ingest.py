@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pytest
 
 from cityair.operators.geo import nearest_city
 from cityair.operators.ingest import attach_secondary, cross_validate_columns, signal_confidence_expr, unify_readings
@@ -43,6 +45,23 @@ def test_nearest_city_matches_brute_force(spark, sf01):
     assert n > 250
 
 
+@pytest.mark.parametrize("cities", [1, 40, 1500])
+def test_nearest_city_anywhere_on_the_globe(spark, cities):
+    """Made-up cities and points, from the open sea to the poles, against all distances."""
+    rng = np.random.default_rng(cities)
+    anywhere = lambda n: np.c_[np.degrees(np.arcsin(rng.uniform(-1, 1, n))), rng.uniform(-180, 180, n)]
+    places = np.r_[anywhere(cities - cities // 2), anywhere(cities // 2) * [0.02, 0.02] + [62, 179]]
+    places[:, 1] = (places[:, 1] + 180) % 360 - 180
+    points = np.r_[anywhere(500), places[:20], [[90, 0], [-90, 10], [89.99, -180], [0, 180]]]
+    registry = spark.createDataFrame([(f"c{i:04}", float(a), float(b)) for i, (a, b) in enumerate(places)], "city_key string, latitude double, longitude double")
+    table = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(points)], "point_id long, latitude double, longitude double")
+    snapshot = spark.createDataFrame([], "city_key string, aqi int, risk_level string")
+    got = {r["point_id"]: (r["city_key"], r["distance_km"]) for r in nearest_city(table, registry, snapshot).collect()}
+    for i, (lat, lon) in enumerate(points):
+        best = min((haversine(lat, lon, a, b), f"c{j:04}") for j, (a, b) in enumerate(places))
+        assert got[i] == (best[1], math.floor(best[0] + 0.5))
+
+
 def test_attach_secondary_matches_brute_force(spark, sf01):
     data = CityData(spark, sf01)
     unified = unify_readings(data.table("weather_responses"), data.table("pollution_responses"))

@@ -114,3 +114,24 @@ def test_city_insights_order_and_limit(spark):
         got.setdefault(r["city_key"], []).append((r["position"], r["kind"]))
     assert sorted(got["c0"]) == [(1, "deviation"), (2, "trend_gap"), (3, "driver"), (4, "validation"), (5, "change")]
     assert sorted(got["c1"]) == [(1, "deviation"), (2, "driver"), (3, "most_stressed")]
+
+
+def test_insight_texts_state_their_figures(spark):
+    s = snapshot(spark, [dict(city_health_score=10.0, aqi=0, rolling_aqi_average=0.0, aqi_deviation_percent=-12.5),
+                         dict(aqi=120, aqi_time_change_pct=50.0, validation_status=None)])
+    got = {(r["city_key"], r["kind"]): r["text"] for r in N.city_insights(s).collect()}
+    assert "-12.5%" in got["c0", "deviation"] and "AQI" in got["c0", "driver"] and "MATCH" in got["c0", "validation"]
+    assert "100.0% apart" in got["c0", "trend_gap"]  # a mean of 0 counts as 1
+    assert "16.7%" not in got["c1", "trend_gap"] and "20.0% apart" in got["c1", "trend_gap"]
+    assert "+50.0%" in got["c1", "change"] and "10.0 in c0" in got["c1", "most_stressed"]
+
+
+def test_report_texts(spark):
+    base = [dict(city_health_score=float(20 * i), aqi_trend="RISING", co_moving_delta=15) for i in range(1, 5)]
+    calm = snapshot(spark, [dict(r, co_moving_delta=None, aqi_trend="STABLE") for r in base])
+    busy = snapshot(spark, [dict(r, anomaly=i < 2, risk_level="SEVERE" if i == 3 else "NORMAL") for i, r in enumerate(base)])
+    [text] = [r["insight"] for r in N.network_report(busy, N.co_moving_pairs(busy)).collect()]
+    for part in ("going up in most of 4 cities", "over 60.0 points", "20.0 in c0", "80.0 in c3", "at once: c0, c1, c3", "worse at the same time in c0 and c1"):
+        assert part in text
+    [text] = [r["insight"] for r in N.network_report(calm, N.co_moving_pairs(calm)).collect()]
+    assert "no common AQI trend" in text and "at once" not in text and "same time" not in text
