@@ -7,7 +7,6 @@ texts and applied to all windows of every text; a text's language has the highes
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +21,10 @@ from cityair.llm.words import text_bytes
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS, EMBEDDING = 24, 8
-#: Labelled documents to learn from, and windows taken from each.
-LABELLED, WINDOWS_EACH = 3000, 2
-EPOCHS, BATCH, RATE = 8, 64, 0.01
+#: Labelled documents to learn from, each with its whole text.
+LABELLED = 2000
+EPOCHS, BATCH, RATE = 3, 64, 0.01
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def byte_windows(text: bytes) -> np.ndarray:
@@ -109,15 +107,14 @@ class ByteNetwork:
 
 
 def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", labelled: int = LABELLED, seed: int = 1) -> ByteNetwork:
-    """A network trained on windows of about `labelled` of the documents with a text and a language."""
+    """A network trained on all windows of about `labelled` of the documents with a text and a language."""
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")).dropna()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, text in zip(batch["language"].to_pylist(), text_bytes(batch["text"])):
                 windows = byte_windows(text)
-                chosen = windows[np.unique(np.linspace(0, len(windows) - 1, WINDOWS_EACH).astype(int))] if len(windows) else windows
-                yield pa.RecordBatch.from_pydict({"language": pa.array([language] * len(chosen), pa.string()), "window": pa.array([w.tobytes() for w in chosen], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"language": pa.array([language] * len(windows), pa.string()), "window": pa.array([w.tobytes() for w in windows], pa.binary())})
 
     rows = docs.join(F.broadcast(sampled_ids(docs, "id", labelled)), "id").mapInArrow(run, "language string, window binary").toPandas()
     rows = rows.sort_values(["window", "language"])  # the order in which tasks end must not matter
@@ -133,14 +130,14 @@ def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 def identify_languages(docs: DataFrame, network: ByteNetwork, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, `language` and `score`, the language's mean probability.
 
-    Null texts and texts without any letter are `und` with score 0. Rows repeated are judged each, other columns
+    Null texts and texts without any letter are `und` with score 0; signs such as ² and ½ are no letters. Very long texts are read whole. Rows repeated are judged each, other columns
     are ignored, and an empty table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
             languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             for at in range(0, len(known), 256):
                 some = known[at: at + 256]

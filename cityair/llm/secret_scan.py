@@ -46,8 +46,12 @@ ESCAPED_STREAM = re.compile(r"(?:%|\\x)1f(?:%|\\x)8b|(?:x|(?:%|\\x)78)(?:\^|(?:%
 STREAM = re.compile(rb"\x1f\x8b|x[\x01\x5e\x9c\xda]")
 PRINTED = re.compile(r"[ -~]+")
 PRINTED_BYTE = re.compile(r"(?:%|\\x)([0-9A-Fa-f]{2})|\\([nrt\\'\"])|[ -~]")
-#: An inflated layer is searched in blocks of so many bytes, each with the end of the one before.
-BLOCK_BYTES, OVERLAP_BYTES = 8_000_000, 100_000
+#: An inflated layer is searched in blocks of about so many bytes, each with the end of the one before. A block grows until encoded
+#: characters that are open at its end are less than half of it; more of them than the last number are no document but a decompression bomb.
+BLOCK_BYTES, OVERLAP_BYTES, BOMB_BYTES = 8_000_000, 100_000, 200_000_000
+#: Encoded characters, over line breaks too, and a printed line, read backwards from the end of a block.
+OPEN_RUN = re.compile(rb"(?:[ \t]*\n\r?|\r)?[A-Za-z0-9+/_%\\-]*+(?:[ \t]*\n\r?[A-Za-z0-9+/_%\\-]++)*+")
+OPEN_LINE = re.compile(rb"[ -~]*+")
 #: Bytes of a compressed stream that are read at once.
 STEP_BYTES = 4096
 
@@ -100,12 +104,20 @@ def without_escapes(layer: Layer) -> Layer | None:
     return Layer("".join([*text, layer.text[at:]]), np.concatenate([*starts, first[at:]]), np.concatenate([*ends, last[at:]]))
 
 
+def open_bytes(block: bytes) -> int:
+    """How many bytes at the end of a block may belong to base64, escapes or an escaped stream that go on behind it."""
+    backwards = block[::-1]
+    run, line = OPEN_RUN.match(backwards).end(), OPEN_LINE.match(backwards).end()
+    stream = ESCAPED_STREAM.search(block[len(block) - line:].decode("ascii"))
+    return max(run, line - stream.start() if stream else 0)
+
+
 def inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
     """Blocks of a gzip or zlib stream's content, as far as it can be read, and how many bytes the stream takes at most."""
     # Streams start with a gzip mark or a zlib header, whose two bytes are a multiple of 31.
     if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or (data[0] * 256 + data[1]) % 31):
         return
-    stream, content, at, step = zlib.decompressobj(47), bytearray(), 0, STEP_BYTES
+    stream, content, at, step, full = zlib.decompressobj(47), bytearray(), 0, STEP_BYTES, BLOCK_BYTES
     while at < len(data) and not stream.eof:
         before = stream.copy()
         try:
@@ -116,9 +128,15 @@ def inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
             stream, step = before, 1  # read on up to the very byte that is wrong
             continue
         at = min(at + step, len(data))
-        if len(content) >= BLOCK_BYTES:
-            yield bytes(content), len(data)
-            del content[:-OVERLAP_BYTES]
+        if len(content) >= full:
+            block = bytes(content)
+            kept = open_bytes(block)
+            if 2 * kept > len(block) and len(block) < BOMB_BYTES:
+                full = 2 * len(block)
+                continue
+            yield block, len(data)
+            del content[:-max(kept if len(block) < BOMB_BYTES else 0, OVERLAP_BYTES)]
+            full = len(content) + BLOCK_BYTES
     if content:
         yield bytes(content), at - len(stream.unused_data)
 
@@ -159,7 +177,7 @@ def decoded(layer: Layer, digits: re.Match) -> Iterator[Layer]:
             for block, used in inflated(memoryview(data)[start // 4 * 3:]):
                 text = block.decode("utf-8", "replace")
                 stop = stops[np.searchsorted(stops, start - (-used * 4 // 3))]
-                yield Layer(text, np.full(len(text), first(start)), np.full(len(text), last(stop)))
+                yield Layer(text, np.broadcast_to(first(start), len(text)), np.broadcast_to(last(stop), len(text)))
         for a, b, text in readable(data):
             # Text from the first start on belongs to it; what stands before may be a word that happens to be readable. So at the end.
             begin, end = phase + a * 4 // 3, phase - (-b * 4 // 3)
@@ -183,7 +201,7 @@ def escaped_streams(layer: Layer) -> Iterator[Layer]:
             for block, used in inflated(memoryview(data)[m.start():]):
                 text = block.decode("utf-8", "replace")
                 start, end = layer.starts[signs[m.start()].start()], layer.ends[signs[m.start() + used - 1].end() - 1]
-                yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+                yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -252,6 +270,6 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     `base` has the secrets that stand in the text itself, `spans` also those below encodings; positions count code points,
     ends are exclusive. `redacted` is the text with every span replaced by `mark`. A null text counts as empty and stays null.
-    Rows repeated are scanned each, other columns are ignored, and an empty table gives an empty result.
+    Rows repeated are scanned each, very long texts whole; other columns are ignored, and an empty table gives an empty result.
     """
     return docs.select(id_column, secrets_in(F.col(text_column), mark).alias("found")).select(id_column, "found.*")

@@ -44,4 +44,6 @@ def test_language_of_unseen_documents(spark, docs):
     assert shares[0] > 0.95 and shares[1] > 0.97, shares
     odd = {r["doc_id"]: r["language"] for r in identify_languages(spark.createDataFrame(ODD, "doc_id long, text string, language string"), network).collect()}
     assert odd[1] == odd[2] == odd[3] == "und" and odd[4] != "und" and odd[None] == "en"
+    signs = spark.createDataFrame([(1, "10² ½ ①"), (2, "10² é"), (3, "the of and " * 30_000)], "doc_id long, text string")
+    assert [r["language"] == "und" for r in identify_languages(signs, network).orderBy("doc_id").collect()] == [True, False, False]
     assert identify_languages(docs.limit(0), fit_languages(docs.limit(0))).count() == 0

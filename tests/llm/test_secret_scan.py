@@ -7,6 +7,7 @@ import re
 import zlib
 from urllib.parse import quote
 
+from cityair.llm import secret_scan
 from cityair.llm.secret_scan import redacted, scan_secrets, secret_spans
 
 SECRET = "password = 'hunter2hunter2'"
@@ -80,6 +81,23 @@ def test_text_between_other_bytes_and_in_utf16():
     assert kinds(f"powershell -enc {blob} now") == [(blob, 0)]
 
 
+def test_secrets_at_every_place_around_a_block_edge(monkeypatch):
+    # A made-up password in base64 or in an escaped stream, inside a compressed layer that is searched in small blocks.
+    monkeypatch.setattr(secret_scan, "BLOCK_BYTES", 6000)
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 50)
+    monkeypatch.setattr(secret_scan, "STEP_BYTES", 16)
+    rng = random.Random(8)
+    filler = " ".join(rng.choice(["sun.", "rain,", "wind"]) + str(rng.random()) for _ in range(2000))
+    inner = zlib.compress(("x" * 40 + " password: hunter2hunter2 " + str(rng.random()) * 30).encode())
+    wrapped = {"base64": base64.encodebytes(inner).decode(), "escapes": "".join(f"%{b:02x}" for b in inner)}
+    for name, hidden in wrapped.items():
+        for place in range(6000 - 2 * len(hidden), 6100, 37):
+            layer = filler[:place] + " \n" + hidden + " \n" + filler[place:20_000]
+            text = "see " + base64.b64encode(gzip.compress(layer.encode())).decode() + " end"
+            base, spans = secret_spans(text)
+            assert any(kind == 0 for _, _, kind in spans), (name, place)
+
+
 def test_compressed_data_in_escapes():
     for packed in (gzip.compress(SECRET.encode(), mtime=0), *(zlib.compress(SECRET.encode(), level) for level in (1, 3, 6, 9))):
         for escaped in (quote(packed), "".join(f"%{b:02x}" for b in packed), "".join(f"\\x{b:02X}" for b in packed), repr(packed)[2:-1]):
