@@ -30,7 +30,7 @@ def test_baseline_means_are_exact_and_half_up(spark):
 
 
 def test_means_include_very_large_values(spark):
-    rows = [("a.csv", "X", None, "2024-01-01", aqi, "1", None, "2", None, None, None) for aqi in ("1e30", "3e30")]
+    rows = [("a.csv", "X", None, "2024-01-01", aqi, "1", None, "2", None, None, None) for aqi in ("1" + "0" * 30, "3" + "0" * 30)]
     b = city_baselines(clean_history(resolve_history_cells(spark.createDataFrame(rows, CELLS)))).collect()[0]
     assert (b["average_aqi"], b["average_pm25"], b["record_count"]) == (2e30, 1.0, 2)
 
