@@ -26,7 +26,7 @@ from cityair.sinks.logs import metrics_log_rows
 from cityair.sources import history as H
 from cityair.sources.providers import valid_registry
 from cityair.sources.readings import decode_readings
-from cityair.sources.tables import read_table
+from cityair.sources.tables import dealt_out, read_table
 
 
 class CityData:
@@ -64,7 +64,7 @@ class CityData:
     @cached_property
     def readings(self) -> DataFrame:
         """Decoded readings as a stored table, for windows, which read them more than once: JSON is decoded once."""
-        return save_table(self.decoded, "readings")
+        return save_table(decode_readings(dealt_out(self.table("raw_city_data"))), "readings")
 
     @cached_property
     def bucket_sizes(self) -> DataFrame:

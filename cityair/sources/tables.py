@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def dealt_out(table: DataFrame) -> DataFrame:
+    """The rows of a table that is a single file, on all cores: for parsing, which costs more than moving them. Others have splits enough."""
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism) if len(table.inputFiles()) == 1 else table
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table, one file or a folder of part files, as a file stream; part files that land later are picked up in order."""
     schema = spark.read.parquet(table_path(data_dir, name)).schema
