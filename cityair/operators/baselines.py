@@ -79,6 +79,18 @@ def renewed_baselines(history: DataFrame, days: DataFrame) -> DataFrame:
                           F.coalesce("days_added", F.lit(0)).alias("days_added"))
 
 
+def yearly_change(history: DataFrame) -> DataFrame:
+    """Each city's months that can be compared with the same month a year before: days, means and the change of AQI in percent."""
+    months = history.where(history_city_key(F.col("city")).isNotNull()).groupBy(
+        history_city_key(F.col("city")).alias("city_key"), F.trunc("obs_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("aqi").alias("mean_aqi"), F.avg("pm25").alias("mean_pm25"))
+    before = months.select("city_key", F.add_months("month", 12).alias("month"), *[F.col(c).alias(f"previous_{c}") for c in ("days", "mean_aqi", "mean_pm25")])
+    previous = F.col("previous_mean_aqi")
+    change = F.when(previous != 0, (F.col("mean_aqi") - previous) / previous * 100)
+    return months.join(before, ["city_key", "month"]).select(
+        "city_key", "month", "days", "previous_days", "mean_aqi", "previous_mean_aqi", change.alias("aqi_change_percent"), "mean_pm25", "previous_mean_pm25")
+
+
 def write_baselines(baselines: DataFrame, path: str) -> None:
     """Replace the stored baseline table (a rerun replaces, never appends)."""
     baselines.write.mode("overwrite").parquet(path)

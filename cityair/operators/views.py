@@ -132,3 +132,18 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
         F.min("recorded_at").alias("first_alert_at"),
         F.max("recorded_at").alias("last_alert_at"),
     )
+
+
+def user_digests(located: DataFrame, enriched: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per located point and UTC date: the air in its city that day and the urgent alerts sent there.
+
+    Readings and alerts shrink to one row per city and day before they meet the points.
+    """
+    air = enriched.groupBy("city_key", utc_date(F.col("ts")).alias("digest_date")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("aqi").alias("mean_aqi"), F.max("aqi").alias("peak_aqi"),
+        F.max_by("ts", F.struct("aqi", -F.unix_micros("ts"))).alias("peak_at"))
+    urgent = alerts.filter(F.col("risk_level").isin(*S.HIGH_RISKS)).groupBy(
+        F.col("city").alias("city_key"), utc_date(F.col("recorded_at")).alias("digest_date")).agg(
+        F.count(F.lit(1)).alias("urgent_alerts"), F.max("recorded_at").alias("last_urgent_at"))
+    days = air.join(urgent, ["city_key", "digest_date"], "left").fillna(0, ["urgent_alerts"])
+    return located.join(days, "city_key").select("point_id", "digest_date", "city_key", "distance_km", *days.columns[2:])

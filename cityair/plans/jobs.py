@@ -83,6 +83,12 @@ def renew_baselines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     return renewed
 
 
+def yearly_change(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Whether each city's air was better or worse than in the same month a year before, by history and finished live days."""
+    d = _data(spark, data_dir)
+    return B.yearly_change(d.clean_history.unionByName(B.finished_days(d.decoded, d.clean_history, utc_timestamp(as_of))))
+
+
 def compare_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return B.compare_to_baseline(d.table("compare_requests"), d.baselines_for_join)
@@ -422,6 +428,12 @@ def nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.nearest_city(d.table("user_points"), d.registry, d.snapshot)
 
 
+def user_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily digest for every user location: the air in its nearest city and the urgent alerts sent there."""
+    d = _data(spark, data_dir)
+    return V.user_digests(G.locate_points(d.table("user_points"), d.registry), d.enriched_saved, d.alerts)
+
+
 def city_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return G.city_map_points(d.snapshot, d.registry)

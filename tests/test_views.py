@@ -105,3 +105,31 @@ def test_alerts_from_polls(spark, tmp_path):
     save(spark.createDataFrame([], HISTORY), tmp_path, "city_day")
     got = jobs.alerts_from_polls(spark, str(tmp_path)).select("poll_id", "city", "recorded_at", "aqi", "risk_level", "alert_state")
     assert rows(got.where(F.col("poll_id") < 2), "poll_id") == [(1, "oslo", plain(1), 350, "SEVERE", "ESCALATED")]
+
+
+def test_user_digests(spark):
+    located = spark.createDataFrame([(1, "oslo", 3), (2, "oslo", 40), (3, "silent", 1)], "point_id long, city_key string, distance_km long")
+    readings = [("oslo", 0, 100), ("oslo", 5, 180), ("oslo", 6, 180), ("oslo", 1440, 0), ("bergen", 0, 10)]
+    enriched = spark.createDataFrame([(c, at(m), q) for c, m, q in readings], "city_key string, ts timestamp, aqi int")
+    alerts = spark.createDataFrame([("oslo", at(5), "HIGH_RISK"), ("oslo", at(1439), "SEVERE"), ("oslo", at(1440), "ELEVATED")],
+                                   "city string, recorded_at timestamp, risk_level string")
+    first, second = T0.date(), T0.date() + timedelta(days=1)
+    busy = ("oslo", 3, 460 / 3, 180, plain(5), 2, plain(1439))
+    calm = ("oslo", 1, 0.0, 0, plain(1440), 0, None)
+    got = rows(V.user_digests(located, enriched, alerts), "point_id", "digest_date")
+    assert got == [(p, day, kind[0], km, *kind[1:]) for p, km in ((1, 3), (2, 40)) for day, kind in ((first, busy), (second, calm))]
+
+
+def test_yearly_change(spark):
+    days = [("Oslo, Norway", "2025-03-01", 100.0, 10.0), ("oslo", "2025-03-01", 50.0, 20.0), (" OSLO ", "2026-03-31", 60.0, 30.0),
+            ("oslo", "2026-04-01", 1.0, 1.0), ("bergen", "2025-01-02", 0.0, 1.0), ("bergen", "2026-01-02", 5.0, 1.0), ("bergen", "2027-02-02", 5.0, 1.0)]
+    history = spark.createDataFrame([(c, date.fromisoformat(d), a, p) for c, d, a, p in days], "city string, obs_date date, aqi double, pm25 double")
+    assert rows(B.yearly_change(history), "city_key") == [
+        ("bergen", date(2026, 1, 1), 1, 1, 5.0, 0.0, None, 1.0, 1.0), ("oslo", date(2026, 3, 1), 1, 2, 60.0, 75.0, -20.0, 30.0, 15.0)]
+
+
+def test_digests_and_yearly_change_jobs(spark, sf001):
+    digests = jobs.user_digests(spark, sf001)
+    assert digests.count() == digests.select("point_id", "digest_date").distinct().count() > 0
+    months = jobs.yearly_change(spark, sf001).collect()
+    assert months and all(m["days"] > 0 and m["previous_days"] > 0 for m in months)
