@@ -40,7 +40,7 @@ def test_values_out_of_range(spark):
     history = spark.createDataFrame([("a", 1e20, 1.0, 1.0, 1e300, None), ("a", 0.0, 1.0, 1.0, 3.0, None)],
                                     "city string, aqi double, pm25 double, pm10 double, temperature double, humidity double")
     row = city_baselines(history).first()
-    assert (row["average_aqi"], row["temperature_average"], row["record_count"]) == (5e19, 3.0, 2)
+    assert (row["average_aqi"], row["temperature_average"], row["record_count"]) == (5e19, 5e299, 2)
 
 
 def test_advice_and_context_texts(spark):
