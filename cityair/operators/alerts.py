@@ -6,8 +6,8 @@ Decision rules, per city in (ts, seq) order; the first match wins:
   3. aqi > escalation_aqi -> ESCALATION   (gate)
   4. aqi > update_aqi and deviation > update_deviation -> UPDATE   (gate)
 The gate is open when the city has emitted nothing yet, when the reading's fingerprint
-(risk, rounded deviation, trend, anomaly) differs from the last emitted alert's, or when
-the cooldown has passed since that alert.
+(risk, rounded deviation, trend, anomaly) differs from the last emitted alert's (unless
+`alert_on_change` is off), or when the cooldown has passed since that alert.
 
 Batch plan. Only candidate readings (any rule matches, gate ignored) can change the
 state, and after every candidate the remembered fingerprint equals that candidate's.
@@ -59,7 +59,7 @@ def _with_previous_risk(enriched: DataFrame, seq: str, settings: Settings) -> Da
     return drop_halo(out).drop("_risk")
 
 
-def _flag_candidates(enriched: DataFrame, seq: str, settings: Settings) -> DataFrame:
+def flag_candidates(enriched: DataFrame, seq: str, settings: Settings) -> DataFrame:
     df = _with_previous_risk(enriched, seq, settings)
     risk = F.coalesce(F.col("risk_level"), F.lit(S.NORMAL))
     aqi = F.col("aqi")
@@ -150,8 +150,8 @@ def _carry_alert_times(cooldown_us: int):
     return scan
 
 
-def _emitted(candidates: DataFrame, seq: str, settings: Settings) -> DataFrame:
-    """Candidate rows that are emitted, with their run anchors resolved across buckets."""
+def emitted_candidates(candidates: DataFrame, seq: str, settings: Settings) -> DataFrame:
+    """The `seq` of each candidate that is emitted; run anchors are resolved across buckets."""
     cooldown_us = settings.alert_cooldown_seconds * 1_000_000
     order = ["ts", seq]
     width = F.col(BUCKET_US) if BUCKET_US in candidates.columns else settings.sequence_bucket_seconds
@@ -160,7 +160,9 @@ def _emitted(candidates: DataFrame, seq: str, settings: Settings) -> DataFrame:
     t = F.unix_micros(F.col("ts"))
     prev_t = F.lag(t, 1).over(w)
     prev_fp = F.lag("_fp", 1).over(w)
-    start = prev_t.isNull() | (prev_fp != F.col("_fp")) | (F.col("_kind") == "RECOVERY") | (t >= prev_t + cooldown_us)
+    start = prev_t.isNull() | (F.col("_kind") == "RECOVERY") | (t >= prev_t + cooldown_us)
+    if settings.alert_on_change:
+        start = start | (prev_fp != F.col("_fp"))
     flagged = drop_halo(framed.withColumn("_start", start).withColumn("_b", F.col("_bucket")))
     # Anchor of each candidate: the last run start at or before it, within its bucket...
     anchor = F.when(F.col("_start"), F.struct(F.col("ts"), F.col(seq)))
@@ -191,12 +193,16 @@ def _emitted(candidates: DataFrame, seq: str, settings: Settings) -> DataFrame:
     return first.unionByName(follow(later.join(times, ["_run_seq", "_b"]))).select(F.col("_s").alias(seq))
 
 
+def gate_columns(candidates: DataFrame, seq: str = "msg_seq") -> list[str]:
+    """What `emitted_candidates` needs of flagged candidates."""
+    return ["city_key", "ts", seq, "_fp", "_kind"] + ([BUCKET_US] if BUCKET_US in candidates.columns else [])
+
+
 def decide_alerts(enriched: DataFrame, settings: Settings = DEFAULT, seq: str = "msg_seq") -> DataFrame:
     """Every reading with candidate (a rule matches ignoring the gate) and the emitted alert_type."""
-    flagged = _flag_candidates(enriched, seq, settings)
+    flagged = flag_candidates(enriched, seq, settings)
     candidates = flagged.filter(F.col("candidate"))
-    keep = ["city_key", "ts", seq, "_fp", "_kind"] + ([BUCKET_US] if BUCKET_US in candidates.columns else [])
-    emitted = _emitted(candidates.select(*keep), settings=settings, seq=seq)
+    emitted = emitted_candidates(candidates.select(*gate_columns(candidates, seq)), settings=settings, seq=seq)
     emitted = emitted.withColumn("_emitted", F.lit(True))
     out = flagged.join(emitted, seq, "left")
     return out.withColumn("alert_type", F.when(F.col("_emitted"), F.col("_kind"))).drop("_emitted")

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from cityair.functions import scoring as S
 from cityair.functions.timeparse import utc_timestamp
+from cityair.operators import alert_tuning as AT
 from cityair.operators import alerts as A
 from cityair.operators import audit as AU
 from cityair.operators import baselines as B
 from cityair.operators import compare as C
 from cityair.operators import enrich as E
 from cityair.operators import episodes as EP
+from cityair.operators import forecast as FC
 from cityair.operators import geo as G
 from cityair.operators import ingest as I
 from cityair.operators import network as N
@@ -229,6 +231,11 @@ def write_metrics(spark: SparkSession, data_dir: str, store: str | None = None)
     return _stored_metrics(spark, data_dir, store, write=True).select(*L.METRICS_LOG_COLUMNS)
 
 
+def forecast_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's AQI forecast for the coming hour, beside all its past forecasts and what came."""
+    return FC.forecast_aqi(_data(spark, data_dir).decoded)
+
+
 # Alerts.
 
 def alert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +260,11 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return EP.pollution_episodes(_data(spark, data_dir).decided)
 
 
+def tune_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts sent and episodes missed under other cooldowns, with and without alerts on every change."""
+    return AT.tune_alerts(_data(spark, data_dir).enriched_saved)
+
+
 def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.urgent_alerts(_data(spark, data_dir).alerts)
 

@@ -28,6 +28,8 @@ class Settings:
     co_moving_threshold: float = 10.0
     # Alerting.
     alert_cooldown_seconds: int = 600
+    # Whether a changed situation may raise an alert before the cooldown is over.
+    alert_on_change: bool = True
     recovery_aqi: int = 120
     escalation_aqi: int = 200
     update_aqi: int = 150

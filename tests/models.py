@@ -42,7 +42,7 @@ def fingerprint(risk, dev, trend, anomaly):
     return f"{risk}|{math.floor((dev or 0.0) + 0.5)}|{trend or ''}|{str(bool(anomaly)).lower()}"
 
 
-def alert_model(rows, cooldown_s=600):
+def alert_model(rows, cooldown_s=600, on_change=True):
     """rows: one city's readings in order as dicts (t seconds, aqi, risk, dev, trend, anomaly).
 
     Returns the alert type or None per row.
@@ -52,7 +52,7 @@ def alert_model(rows, cooldown_s=600):
     for r in rows:
         risk = r["risk"] or NORMAL
         fp = fingerprint(risk, r["dev"], r["trend"], r["anomaly"])
-        gate = last_t is None or fp != last_fp or r["t"] >= last_t + cooldown_s
+        gate = last_t is None or (on_change and fp != last_fp) or r["t"] >= last_t + cooldown_s
         kind = None
         if r["aqi"] < 120 and prev_risk in HIGH:
             kind = "RECOVERY"
