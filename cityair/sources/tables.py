@@ -50,7 +50,7 @@ def land_in_order(backlog: DataFrame, path: str, order: str, rows_per_file: int)
 
 
 def read_backlog_stream(spark: SparkSession, data_dir: str, name: str, order: str, rows_per_batch: int) -> DataFrame:
-    """A landed table as a stream in `order`, in micro-batches of about `rows_per_batch` rows at most.
+    """A landed table as a stream in `order`, a whole number or an SQL expression of one, in micro-batches of about `rows_per_batch` rows at most.
 
     A table of more rows is first dealt out to files in a new scratch folder; a smaller one is read where it lies.
     """
@@ -58,5 +58,5 @@ def read_backlog_stream(spark: SparkSession, data_dir: str, name: str, order: st
     if backlog.count() <= rows_per_batch:
         return read_table_stream(spark, data_dir, name)
     path = new_scratch(spark, f"{name}-in-order")
-    land_in_order(backlog, path, order, rows_per_batch)
+    land_in_order(backlog.withColumn("landing_order", F.expr(order)), path, "landing_order", rows_per_batch)
     return spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", 1).parquet(path)
