@@ -6,8 +6,8 @@ windows merge into maximal intervals.
 
 A row per window would move far more bytes than the texts hold, so windows travel packed:
 each task hashes a chunk of documents, sorts the hashes and sends one block of bytes for
-each of the ranges into which the hash space is split. A window that repeats inside a chunk
-is sent once, so a passage that a third of all documents share costs one entry a chunk and
+each of the ranges into which the hash space is split. The number of ranges grows with the
+texts, so that a range always fits into a task. A window that repeats inside a chunk is sent once, so a passage that a third of all documents share costs one entry a chunk and
 not one a document. 64-bit hashes tell windows apart; among n windows, one is taken for
 another with a chance of about n / 2^64.
 """
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from cityair.llm.words import NOT_SPACE, chunks, hashed_words, text_bytes
 
 WINDOW_WORDS = 35
+#: Text whose windows make up one range of hashes. A range is sorted in one task's memory, in about ten times as many bytes.
+RANGE_TEXT_BYTES = 32_000_000
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -118,7 +120,8 @@ def document_spans(size: int):
 
 def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """(document, starts, ends): word intervals, end exclusive, of (document key, text) rows that occur elsewhere too."""
-    ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size_of_texts = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    ranges = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size_of_texts // RANGE_TEXT_BYTES)
     blocks = docs.mapInArrow(window_blocks(size, ranges), "range int, chunk long, hashes binary, words binary, documents binary")
     found = blocks.groupBy("range").applyInArrow(repeated_windows, "chunk long, words binary, documents binary")
     return found.groupBy("chunk").applyInArrow(document_spans(size), "document long, starts array<int>, ends array<int>")

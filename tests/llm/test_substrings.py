@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
+from cityair.llm import substrings
 from cityair.llm.substrings import remove_repeated
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -19,7 +22,9 @@ def plain(texts, size):
     return out
 
 
-def test_repeated_passages_match_a_plain_count(spark):
+@pytest.mark.parametrize("range_bytes", [substrings.RANGE_TEXT_BYTES, 1000])
+def test_repeated_passages_match_a_plain_count(spark, monkeypatch, range_bytes):
+    monkeypatch.setattr(substrings, "RANGE_TEXT_BYTES", range_bytes)
     rng = random.Random(5)
     passage = [f"p{i}" for i in range(60)]
     texts = [None, "", "one", " a\x1cb \t\n c", " ".join(["again"] * 50), " ".join(["again"] * 7)]
