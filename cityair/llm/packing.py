@@ -23,8 +23,9 @@ from cityair.llm.words import chunks, small_batches, text_bytes
 END_OF_DOCUMENT = 1
 #: Examples among which the next one for a sequence is chosen; they wait in a task's memory.
 WAITING = 256
-#: New words after which a task forgets those not met since as many before, and bytes of text tokenized at once.
-KNOWN_WORDS = 400_000
+#: Bytes of known words after which a task forgets those not met since as many before, what each one takes besides its
+#: characters and tokens, and bytes of text tokenized at once.
+KNOWN_BYTES, ENTRY_BYTES = 80_000_000, 180
 TEXT_BYTES = 2_000_000
 #: A word of its own and one token, which separates new words that are tokenized together, and how many of them are.
 MARK, TOGETHER = "\x01", 500
@@ -56,28 +57,33 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.size = 0
         (self.mark,) = self.ids(MARK)
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def remember(self, tokens: dict[bytes, bytes]) -> None:
+        self.known.update(tokens)
+        self.size += ENTRY_BYTES * len(tokens) + sum(map(len, tokens)) + sum(map(len, tokens.values()))
+
     def learn(self, words: list[str]) -> None:
         """Remember the tokens of words, none of which holds the mark."""
         ids = self.ids(f" {MARK} ".join(words))
         cuts = np.flatnonzero(ids == self.mark)
         data = ids.tobytes()
-        for word, a, b in zip(words, np.append(0, cuts + 1).tolist(), np.append(cuts, len(ids)).tolist()):
-            self.known[word.encode()] = data[4 * a: 4 * b]
+        ends = zip(words, np.append(0, cuts + 1).tolist(), np.append(cuts, len(ids)).tolist())
+        self.remember({word.encode(): data[4 * a: 4 * b] for word, a, b in ends})
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         words = [text.split() for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.older = {}, self.known
+        if self.size > KNOWN_BYTES:
+            self.known, self.older, self.size = {}, self.known, 0
         missing = set().union(*words).difference(self.known)
-        self.known.update((w, self.older[w]) for w in missing & self.older.keys())
+        self.remember({w: self.older[w] for w in missing & self.older.keys()})
         new = [w.decode() for w in missing if w not in self.known]
         marked = [w for w in new if MARK in w]
-        self.known.update((w.encode(), self.ids(w).tobytes()) for w in marked)
+        self.remember({w.encode(): self.ids(w).tobytes() for w in marked})
         plain = [w for w in new if MARK not in w] if marked else new
         for i in range(0, len(plain), TOGETHER):
             self.learn(plain[i: i + TOGETHER])

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from cityair.llm import packing
 from cityair.llm.packing import Limits, WordTokenizer, pack, pack_documents, tokenize
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -19,6 +20,17 @@ def test_tokens_of_words_are_those_of_the_text():
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in ODD]
 
 
+def test_text_without_spaces_is_forgotten_by_its_bytes(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_BYTES", 20_000)
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("空气质量天城市风雨") for _ in range(500)) for _ in range(60)]
+    plain, words = Tokenizer.from_file(PATH), WordTokenizer(PATH)
+    for text in texts + texts[-3:]:
+        assert np.frombuffer(words([text.encode()])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        held = sum(len(k) + len(v) for part in (words.known, words.older) for k, v in part.items())
+        assert held < 2 * 20_000 + 10_000
+
+
 def test_round_trip_and_little_padding(spark):
     rng = random.Random(4)
     texts = [None, *ODD] + [" ".join(rng.choice(["the", "air", "42", "rain,", "naïve"]) for _ in range(rng.choice([3, 50, 400, 3000]))) for _ in range(150)]
