@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from cityair.operators.geo import nearest_city
+from cityair.operators.geo import nearest_city, possible_cities
 from cityair.operators.ingest import attach_secondary, cross_validate_columns, signal_confidence_expr, unify_readings
 from cityair.operators.views import search_cities
 from cityair.plans.pipeline import CityData
@@ -62,6 +62,17 @@ def test_nearest_city_anywhere_on_the_globe(spark, cities):
         assert got[i] == (best[1], math.floor(best[0] + 0.5))
 
 
+def test_remote_points_meet_few_cities(spark):
+    """Made-up: 4,000 cities on one continent, and points far out at sea and near the poles."""
+    rng = np.random.default_rng(3)
+    registry = spark.createDataFrame([(f"c{i}", float(a), float(b)) for i, (a, b) in enumerate(rng.uniform([30, 0], [60, 60], (4000, 2)))],
+                                     "city_key string, latitude double, longitude double")
+    points = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate([(0, -90), (-45, 170), (89, 10), (-89, 10), (10, 30), (45, -40)])],
+                                   "point_id long, latitude double, longitude double")
+    met = [r["count"] for r in possible_cities(points, registry).groupBy("point_id").count().collect()]
+    assert len(met) == 6 and max(met) <= 40
+
+
 def test_attach_secondary_matches_brute_force(spark, sf01):
     data = CityData(spark, sf01)
     unified = unify_readings(data.table("weather_responses"), data.table("pollution_responses"))
