@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from cityair.functions.timeparse import utc_timestamp
+from cityair.operators import alerts as A
 from cityair.operators.enrich import ENRICHED_COLUMNS, enrich_full
 from cityair.plans import jobs
 from cityair.sinks import logs as L
 from cityair.sinks import topics as TP
+from cityair.sinks.scratch import save_table
 from cityair.sources.readings import decode_readings
 from cityair.streaming import baselines_stream as BS
 from helpers import T0, empty_baselines, raw_messages
@@ -117,3 +119,14 @@ def test_raw_topic_round_trip(spark, sf001):
     got = back.select(F.col("msg_seq").alias("poll_id"), *cols)
     want = ingested.select("poll_id", *cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_feed_of_alerts_with_their_readings_city_needs_no_join(spark):
+    """Made-up readings: the envelopes are those of the join, without one."""
+    data = raw_messages(spark, [{"city": " Oslo ", "aqi": 60}, {"city": "Rome", "aqi": 250}, {"city": " Oslo ", "aqi": 260}])
+    enriched_rows = save_table(enrich_full(decode_readings(data), empty_baselines(spark)), "readings")
+    decided = enriched_rows.withColumn("alert_type", F.when(F.col("aqi") > 200, F.lit("ESCALATION")))
+    joined = TP.update_feed(decided, A.alert_records(decided)).drop("sent_at")
+    direct = TP.update_feed(decided, A.alert_records(decided, keep=[F.col("city").alias("reading_city")])).drop("sent_at")
+    assert sorted(direct.collect()) == sorted(joined.collect()) and direct.where("kind = 'alert'").count() == 2
+    assert "Join" not in direct._jdf.queryExecution().optimizedPlan().toString()
