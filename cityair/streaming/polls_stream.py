@@ -58,7 +58,7 @@ def _publish(held: DataFrame, root: str, part: int, since: int | None, until: in
                                  _landed(held, SECONDARY), settings).select(*I.INGESTED_COLUMNS)
     path = f"{root}/readings/part={part}"
     readings.write.mode("overwrite").parquet(path)
-    TP.write_topic_rows(TP.route_raw(held.sparkSession.read.parquet(path)), f"{root}/topics", part)
+    TP.write_topic_rows(TP.route_raw(held.sparkSession.read.parquet(path)), TP.RAW_TOPICS, f"{root}/topics", part)
 
 
 def start_polls(weather: DataFrame, pollution: DataFrame, secondary: DataFrame, root: str, settings: Settings = DEFAULT,

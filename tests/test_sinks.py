@@ -130,3 +130,16 @@ def test_feed_of_alerts_with_their_readings_city_needs_no_join(spark):
     direct = TP.update_feed(decided, A.alert_records(decided, keep=[F.col("city").alias("reading_city")])).drop("sent_at")
     assert sorted(direct.collect()) == sorted(joined.collect()) and direct.where("kind = 'alert'").count() == 2
     assert "Join" not in direct._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_messages_are_written_to_topics_without_sorting_them(spark, tmp_path, monkeypatch):
+    """Spark sorts rows that one write deals out to several folders, which takes a task's whole messages into memory."""
+    writer, dealt = type(spark.range(1).write), []
+    monkeypatch.setattr(writer, "partitionBy", lambda self, *columns: dealt.append(columns) or self)
+    rows = TP.route_enriched(save_table(enriched(spark), "enriched"))
+    for _ in range(2):  # the second write replaces the first
+        TP.write_topic_rows(rows, TP.ENRICHED_TOPICS, str(tmp_path), 7)
+    stored = spark.read.parquet(str(tmp_path))
+    assert not dealt and {r["batch_id"] for r in stored.collect()} == {7}
+    assert sorted(stored.select(*rows.columns).collect()) == sorted(rows.collect())
+    assert {r["topic"] for r in stored.collect()} == set(TP.ENRICHED_TOPICS)
