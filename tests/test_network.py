@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from cityair.operators import compare as C
 from cityair.operators import network as N
 from helpers import T0
@@ -135,3 +137,17 @@ def test_report_texts(spark):
         assert part in text
     [text] = [r["insight"] for r in N.network_report(calm, N.co_moving_pairs(calm)).collect()]
     assert "no common AQI trend" in text and "at once" not in text and "same time" not in text
+
+
+def test_report_in_parts_shares_the_pairs_and_is_put_together_again(spark):
+    """Made-up cities that all move together: no row of the parts holds all their pairs, and nothing is lost."""
+    s = snapshot(spark, [dict(city_health_score=float(i)) for i in range(12)])
+    movers = s.select("city_key", "ts", "msg_seq", F.lit(20).alias("co_moving_delta"))
+    pairs = N.co_moving_pairs(movers)
+    whole, parts = N.network_report(s, pairs), N.network_report(s, pairs, parts=5)
+    (want,), shares = whole.collect(), parts.collect()
+    assert len(want["correlated_pairs"]) == 66 and want["correlated_pairs"] == sorted(want["correlated_pairs"])
+    assert 1 < len(shares) <= 5 and max(len(r["correlated_pairs"]) for r in shares) < 66
+    assert {r["insight"] for r in shares} == {want["insight"]}
+    assert N.whole_report(parts).collect() == [want]
+    assert N.whole_report(N.network_report(s.limit(2), pairs, parts=5)).isEmpty()
