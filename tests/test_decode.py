@@ -4,7 +4,7 @@ import json
 
 from cityair.sources.providers import flatten_weather
 from cityair.sources.readings import decode_readings
-from helpers import T0
+from helpers import T0, raw_messages
 
 
 def decode_values(spark, values):
@@ -66,3 +66,11 @@ def test_weather_coordinates(spark):
     landed = spark.createDataFrame([(i, "c", T0, b) for i, b in enumerate(bodies)], "poll_id long, city string, polled_at timestamp, body string")
     got = {r["poll_id"]: (r["latitude"], r["longitude"]) for r in flatten_weather(landed).collect()}
     assert got == {0: (0.0, 0.0), 1: (None, 2.0), 2: (3.0, 2.0)}
+
+
+def test_a_filter_on_a_field_does_not_parse_messages_again(spark, capsys):
+    raw = raw_messages(spark, [{"aqi": 50}, {"aqi": 60, "city": None}])
+    readings = decode_readings(raw.repartition(2)).where("city_key is not null")
+    assert readings.count() == 1
+    readings.explain()
+    assert capsys.readouterr().out.count("from_json") == 1
