@@ -44,6 +44,13 @@ def test_co_moving_pairs_vector(spark):
     assert got == [("c0", "c1", "BOTH_RISING", 11, 20)]
 
 
+def test_pairs_of_few_cities_are_made_in_many_tasks(spark):
+    """Made-up cities that all move together: their pairs are many, though they themselves would fit into one task."""
+    movers = spark.range(200).selectExpr("concat('c', id) city_key", "timestamp_seconds(id) ts", "id msg_seq", "20 co_moving_delta")
+    tasks = [r["count"] for r in N.co_moving_pairs(movers).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 200 * 199 // 2 and len(tasks) > 8 and max(tasks) < sum(tasks) / 3
+
+
 def test_report_gate_and_rankings(spark):
     two = snapshot(spark, [{}, {}])
     empty_pairs = spark.createDataFrame([], "city1 string, city2 string, direction string, delta1 int, delta2 int")
