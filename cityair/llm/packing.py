@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ WAITING = 256
 #: Bytes of known words after which a task forgets those not met since as many before, what each one takes besides its
 #: characters and tokens, and bytes of text tokenized at once.
 KNOWN_BYTES, ENTRY_BYTES = 80_000_000, 180
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 8_000_000
 #: A word of its own and one token, which separates new words that are tokenized together, and how many of them are.
 MARK, TOGETHER = "\x01", 500
+#: Puts a space between a word and its punctuation, so that a word is the same one wherever it stands in a sentence.
+BEFORE_PUNCTUATION = r"([A-Za-z])([.,;:!?])", r"\1 \2"
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,8 @@ class Limits:
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit bytes, tokenizing each distinct word once.
 
-    For tokenizers that never join characters across white space, so that a text's tokens are
-    those of its words in a row.
+    For tokenizers that never join characters across white space, nor a letter and the punctuation after it, so that a
+    text's tokens are those of its words and their punctuation in a row. Words are looked up once for many texts.
     """
 
     def __init__(self, path: str):
@@ -76,10 +79,13 @@ class WordTokenizer:
         self.remember({word.encode(): data[4 * a: 4 * b] for word, a, b in ends})
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]
+        spaced = pc.replace_substring_regex(pa.array(texts, pa.large_binary()).cast(pa.large_string()), *BEFORE_PUNCTUATION)
+        words = pc.ascii_split_whitespace(spaced)
+        found = words.flatten().dictionary_encode()
+        distinct = found.dictionary.cast(pa.large_binary()).to_pylist()
         if self.size > KNOWN_BYTES:
             self.known, self.older, self.size = {}, self.known, 0
-        missing = set().union(*words).difference(self.known)
+        missing = set(distinct).difference(self.known)
         self.remember({w: self.older[w] for w in missing & self.older.keys()})
         new = [w.decode() for w in missing if w not in self.known]
         marked = [w for w in new if MARK in w]
@@ -87,7 +93,8 @@ class WordTokenizer:
         plain = [w for w in new if MARK not in w] if marked else new
         for i in range(0, len(plain), TOGETHER):
             self.learn(plain[i: i + TOGETHER])
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        tokens = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(found.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, tokens), pa.scalar(b"", tokens.type)).to_pylist()
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -105,7 +112,7 @@ def tokenizing(tokenizer_path: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, rows=4000):
             texts = text_bytes(batch.column(1))
             prompts = [b""] * len(texts)
             if batch.num_columns > 2:

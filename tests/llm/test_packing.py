@@ -20,6 +20,14 @@ def test_tokens_of_words_are_those_of_the_text():
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in ODD]
 
 
+def test_words_are_known_with_and_without_punctuation():
+    plain, words = Tokenizer.from_file(PATH), WordTokenizer(PATH)
+    texts = ["rain. rain, (rain) rain?! it's; x.y.z", "<|endoftext|>. don't!ever 3.5, e.g.: a...b é. n\u0303! a.\u0338b"]
+    got = words([t.encode() for t in texts])
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert b"rain" in words.known and b"rain." not in words.known
+
+
 def test_text_without_spaces_is_forgotten_by_its_bytes(monkeypatch):
     monkeypatch.setattr(packing, "KNOWN_BYTES", 20_000)
     rng = random.Random(8)
